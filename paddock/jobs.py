@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import careers, laps, seasons
+from paddock.plans import approximate, careers, laps, quality, seasons
+from paddock.sources.files import parquet_overwrite, parquet_scan
 from paddock.sources.tables import read_tables
+from paddock.sources.workspace import scratch_folder
 
 
 def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -68,11 +70,6 @@ def race_and_sprint_entries(spark: SparkSession, root: str) -> DataFrame:
     return careers.race_and_sprint_entries(*read_tables(spark, root, "results", "sprint_results"))
 
 
-def drivers_clean_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One clean row per driver id from the dirty drivers file."""
-    return careers.drivers_clean_dimension(*read_tables(spark, root, "drivers"))
-
-
 def driver_championship_table(spark: SparkSession, root: str) -> DataFrame:
     """Ranked season table per driver id."""
     return seasons.driver_championship_table(*read_tables(spark, root, "results", "races"))
@@ -206,3 +203,66 @@ def lap_chart(spark: SparkSession, root: str) -> DataFrame:
 def gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
     """Elapsed time and gap to the leader after every lap."""
     return laps.gap_to_leader(*read_tables(spark, root, "lap_times"))
+
+
+def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    return dict(zip(names, read_tables(spark, root, *names)))
+
+
+def landing_type_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Landing cells that the declared schemas silently turn into NULL, per column."""
+    return quality.landing_type_audit(
+        _tables(spark, root, sorted({t for t, _, _ in quality.TYPED_CELLS})))
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows pointing at a missing parent, for every reference between landing tables."""
+    names = sorted({t for ref in quality.REFERENCES for t in (ref[0], ref[2])})
+    return quality.referential_integrity_report(_tables(spark, root, names))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows and conflicting repeated keys in every landing table."""
+    return quality.duplicate_key_report(_tables(spark, root, [t for t, _ in quality.NATURAL_KEYS]))
+
+
+def quarantine_results(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """Write clean and quarantined results; return the quarantined rows as written.
+
+    ``destination`` receives ``clean`` and ``quarantine`` folders; by default a fresh
+    folder under the session's shared checkpoint folder.
+    """
+    clean, quarantined = quality.quarantine_results(
+        *read_tables(spark, root, "results", "races", "drivers", "constructors"))
+    out = destination or scratch_folder(spark, "quarantine")
+    parquet_overwrite(clean, f"{out}/clean")
+    parquet_overwrite(quarantined, f"{out}/quarantine")
+    return parquet_scan(spark, f"{out}/quarantine")
+
+
+def drivers_clean_dimension(spark: SparkSession, root: str,
+                            destination: str | None = None) -> DataFrame:
+    """Write one clean row per driver id (merged from the dirty file); return it as written."""
+    out = destination or scratch_folder(spark, "drivers_clean")
+    parquet_overwrite(careers.drivers_clean_dimension(*read_tables(spark, root, "drivers")), out)
+    return parquet_scan(spark, out)
+
+
+def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile lap time per circuit."""
+    return approximate.approx_lap_time_quantiles(*read_tables(spark, root, "lap_times", "races"))
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct drivers and teams per season."""
+    return approximate.approx_distinct_drivers_per_season(*read_tables(spark, root, "results", "races"))
+
+
+def approx_lap_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers holding the largest shares of all lap rows."""
+    return approximate.approx_lap_heavy_hitters(*read_tables(spark, root, "lap_times"))
+
+
+def approx_pit_duration_median(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile pit-stop time per season."""
+    return approximate.approx_pit_duration_median(*read_tables(spark, root, "pit_stops", "races"))
