@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import approximate, careers, laps, quality, seasons
+from paddock.plans import approximate, careers, laps, quality, rankings, seasons
 from paddock.sources.files import parquet_overwrite, parquet_scan
 from paddock.sources.tables import read_tables
 from paddock.sources.workspace import scratch_folder
@@ -266,3 +266,23 @@ def approx_lap_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 def approx_pit_duration_median(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile pit-stop time per season."""
     return approximate.approx_pit_duration_median(*read_tables(spark, root, "pit_stops", "races"))
+
+
+def driver_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of drivers on the graph of who finished ahead of whom."""
+    return rankings.driver_pagerank(*read_tables(spark, root, "results"))
+
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of drivers linked by having shared a team in a race."""
+    return rankings.teammate_components(*read_tables(spark, root, "results"))
+
+
+def driver_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Elo rating of every driver, updated race by race."""
+    return rankings.driver_elo_ratings(*read_tables(spark, root, "results", "races"))
+
+
+def constructor_bradley_terry(spark: SparkSession, root: str) -> DataFrame:
+    """Bradley-Terry strength of every team from head-to-head finishing order."""
+    return rankings.constructor_bradley_terry(*read_tables(spark, root, "results"))
