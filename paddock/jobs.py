@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import approximate, careers, laps, quality, rankings, seasons
+from paddock.plans import approximate, careers, laps, models, quality, rankings, seasons
 from paddock.sources.files import parquet_overwrite, parquet_scan
 from paddock.sources.tables import read_tables
 from paddock.sources.workspace import scratch_folder
@@ -286,3 +286,28 @@ def driver_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
 def constructor_bradley_terry(spark: SparkSession, root: str) -> DataFrame:
     """Bradley-Terry strength of every team from head-to-head finishing order."""
     return rankings.constructor_bradley_terry(*read_tables(spark, root, "results"))
+
+
+def finish_position_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted finishing order of results of races from 2015 on."""
+    return models.finish_position_model(*read_tables(spark, root, "results", "races", "qualifying"))
+
+
+def dnf_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a result of a race from 2015 on is not classified."""
+    return models.dnf_classifier(*read_tables(spark, root, "results", "races", "constructors"))
+
+
+def lap_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted lap time of laps of races from 2020 on."""
+    return models.lap_time_model(*read_tables(spark, root, "lap_times", "races", "results", "pit_stops"))
+
+
+def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each entrant's chance of winning, for races from 2015 on with one winner."""
+    return models.win_probability_model(*read_tables(spark, root, "results", "races", "qualifying"))
+
+
+def driver_style_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers grouped by career profile: pace, consistency, reliability, overtaking."""
+    return models.driver_style_clusters(*read_tables(spark, root, "results", "lap_times", "races"))
