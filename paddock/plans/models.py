@@ -175,17 +175,24 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, p
     """
     feats = lap_features(lap_times, races, results, pit_stops)
     train, test = _split(feats, cutoff)
-    med = lambda c: F.expr(f"percentile_approx({c}, 0.5, 10000)").cast("double")
-    clean = train.where((F.col("pit") == 0) & (F.col("lap") > 1))
+
+    def med(c):
+        return F.percentile_approx(c, 0.5, 10000).cast("double")
+
+    is_clean = (F.col("pit") == 0) & (F.col("lap") > 1)
+    clean = train.where(is_clean)
     last = clean.groupBy("circuitId").agg(F.max("race_year").alias("last_year"))
     base = (clean.join(last, "circuitId")
             .where(F.col("race_year") > F.col("last_year") - recent_seasons)
             .groupBy("circuitId").agg(med("milliseconds").alias("base")))
-    overall = clean.agg(med("milliseconds").alias("overall")).collect()[0][0]
-    resid = train.join(base, "circuitId").withColumn("res", F.col("milliseconds") - F.col("base"))
-    pit_delta = resid.where(F.col("pit") == 1).agg(med("res")).collect()[0][0] or 0.0
-    lap1_delta = resid.where((F.col("lap") == 1) & (F.col("pit") == 0)).agg(med("res")).collect()[0][0] or 0.0
-    clean_res = resid.where((F.col("pit") == 0) & (F.col("lap") > 1))
+    resid = train.join(base, "circuitId", "left").withColumn("res", F.col("milliseconds") - F.col("base"))
+    # The three global constants come from one pass over the training laps.
+    overall, pit_delta, lap1_delta = resid.agg(
+        med(F.when(is_clean, F.col("milliseconds")).cast("double")),
+        med(F.when(F.col("pit") == 1, F.col("res"))),
+        med(F.when((F.col("lap") == 1) & (F.col("pit") == 0), F.col("res")))).collect()[0]
+    pit_delta, lap1_delta = pit_delta or 0.0, lap1_delta or 0.0
+    clean_res = resid.where(is_clean & F.col("res").isNotNull())
     k = 50.0
     team = (clean_res.groupBy("constructorId")
             .agg((F.sum("res") / (F.count(F.lit(1)) + k)).alias("team_off")))

@@ -50,6 +50,17 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _cluster(df: DataFrame, column: str) -> DataFrame:
+    """Hash-partition rows on the partition column into the session's shuffle width.
+
+    A fixed count keeps the writers spread over all tasks: partition folders are many and
+    small, and folding the shuffle into a few tasks would make each task open hundreds of
+    files one after another.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(width, F.col(column))
+
+
 def partitioned_overwrite(df: DataFrame, path: str, column: str, *,
                           cluster: bool = True) -> None:
     """Replace a whole partitioned Parquet table.
@@ -59,7 +70,7 @@ def partitioned_overwrite(df: DataFrame, path: str, column: str, *,
     on the partition column so that each partition folder gets one file per write instead
     of one file per task.
     """
-    out = df.repartition(F.col(column)) if cluster else df
+    out = _cluster(df, column) if cluster else df
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(column)
@@ -71,7 +82,7 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
 
     Every other partition keeps its files untouched (dynamic partition overwrite).
     """
-    (df.repartition(F.col(column)).write.mode("overwrite")
+    (_cluster(df, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path))
