@@ -31,6 +31,26 @@ def constructor_career_summary(results: DataFrame, races: DataFrame) -> DataFram
                  F.sum(points_value()).alias("total_points")))
 
 
+def _number_in_order(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """Add 1, 2, 3, .. per ``key`` in ``order`` (text order on its first column).
+
+    A key's rows are split into blocks by the first four characters of the first order
+    column (the year of a yyyy-MM-dd date): a running count over each key's blocks gives
+    the block's offset and a row number inside the block gives the rest.  No window holds
+    more than one block of one key, so a key with a very long history is spread over many
+    tasks instead of one.
+    """
+    blocked = df.withColumn("__block", F.substring(F.col(order[0]), 1, 4))
+    sizes = blocked.groupBy(key, "__block").agg(F.count(F.lit(1)).alias("__n"))
+    before = (Window.partitionBy(key).orderBy("__block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    inside = Window.partitionBy(key, "__block").orderBy(*order)
+    return (blocked.join(offsets.drop("__n"), [key, "__block"])
+            .withColumn(name, F.col("__off") + F.row_number().over(inside))
+            .drop("__block", "__off"))
+
+
 def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's longest run of consecutive race entries that were all wins.
 
@@ -41,11 +61,10 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
                .join(races.select("raceId", "date"), "raceId")
                .groupBy("driverId", "raceId", "date")
                .agg(F.max((F.col("position") == 1).cast("int")).alias("won")))
-    by_date = Window.partitionBy("driverId").orderBy("date", "raceId")
-    wins = (entries.withColumn("entry_no", F.row_number().over(by_date))
-            .where(F.col("won") == 1)
-            .withColumn("island", F.col("entry_no") - F.row_number().over(by_date)))
-    streaks = (wins.groupBy("driverId", "island")
+    numbered = _number_in_order(entries, "driverId", ["date", "raceId"], "entry_no")
+    wins = _number_in_order(numbered.where(F.col("won") == 1), "driverId", ["date", "raceId"], "win_no")
+    streaks = (wins.withColumn("island", F.col("entry_no") - F.col("win_no"))
+               .groupBy("driverId", "island")
                .agg(F.count(F.lit(1)).alias("length"), F.min("entry_no").alias("first_no"),
                     F.min_by("raceId", "entry_no").alias("start_race")))
     # Longest first, earliest on ties: the minimum of (-length, first entry number).

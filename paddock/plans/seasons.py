@@ -43,24 +43,26 @@ def constructor_championship_table(results: DataFrame, races: DataFrame) -> Data
 
 
 def season_champions(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Each season's champion(s), with name and the team in which most points were scored."""
-    champs = (driver_championship_table(results, races)
-              .where(F.col("championship_position") == 1)
-              .select("race_year", "driver_id", "total_points", "wins"))
+    """Each season's champion(s), with name and the team in which most points were scored.
+
+    One aggregate per (season, driver, team) feeds both the championship totals and the
+    choice of team, so the results are scanned and shuffled once.
+    """
+    by_team = (season_results(results, races)
+               .groupBy("race_year", F.col("driverId").alias("driver_id"), "constructorId")
+               .agg(F.sum(points_value()).alias("pts"), F.count_if(is_win()).alias("w")))
+    totals = (by_team.groupBy("race_year", "driver_id")
+              .agg(F.sum("pts").alias("total_points"), F.sum("w").alias("wins"),
+                   # Most points first, smaller team id on ties: the minimum of (-points, id).
+                   F.min(F.struct(-F.col("pts"), F.col("constructorId"))).alias("best")))
+    w = Window.partitionBy("race_year").orderBy(F.desc("total_points"), F.desc("wins"))
+    champs = (totals.withColumn("championship_position", F.rank().over(w))
+              .where(F.col("championship_position") == 1))
     names = (drivers.groupBy(F.col("driverId").alias("driver_id"))
              .agg(F.min(concat_columns("forename", "surname")).alias("driver_name")))
-    by_team = (season_results(results, races)
-               .join(champs.select("race_year", F.col("driver_id").alias("driverId")),
-                     ["race_year", "driverId"], "left_semi")
-               .groupBy("race_year", "driverId", "constructorId")
-               .agg(F.sum(points_value()).alias("pts")))
-    # Most points first, smaller team id on ties: the minimum of (-points, id).
-    best_team = (by_team.groupBy("race_year", F.col("driverId").alias("driver_id"))
-                 .agg(F.min(F.struct(-F.col("pts"), F.col("constructorId"))).alias("best"))
-                 .select("race_year", "driver_id", F.col("best.constructorId").alias("team_id")))
     return (champs.join(names, "driver_id", "left")
-            .join(best_team, ["race_year", "driver_id"], "left")
-            .select("race_year", "driver_id", "driver_name", "team_id", "total_points", "wins"))
+            .select("race_year", "driver_id", "driver_name",
+                    F.col("best.constructorId").alias("team_id"), "total_points", "wins"))
 
 
 def driver_points_with_sprints(results: DataFrame, sprint_results: DataFrame,
