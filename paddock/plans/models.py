@@ -71,22 +71,30 @@ def finish_position_model(results: DataFrame, races: DataFrame, qualifying: Data
                          "predicted")
 
 
-def _previous_season_rates(feats: DataFrame) -> DataFrame:
-    """Per result: not-classified rates of the previous season overall, of its team and of
-    its driver (smoothed towards the overall rate)."""
+def _previous_season_rates(feats: DataFrame, seasons: int = 5, prior: float = 10.0) -> DataFrame:
+    """Per result: not-classified rates over the ``seasons`` seasons before its own, overall,
+    for its team and for its driver; team and driver rates are shrunk towards the overall
+    rate with ``prior`` pseudo-entries.
+
+    Each rate is a running sum over a small per-season table (one row per season, per
+    team-season or per driver-season), never over the results themselves.
+    """
     dnf = F.col("position").isNull().cast("double")
-    overall = feats.groupBy("race_year").agg(F.avg(dnf).alias("season_rate"))
-    team = feats.groupBy("race_year", "constructorId").agg(F.sum(dnf).alias("t_dnf"), F.count(F.lit(1)).alias("t_n"))
-    drv = feats.groupBy("race_year", "driverId").agg(F.sum(dnf).alias("d_dnf"), F.count(F.lit(1)).alias("d_n"))
-    prev = F.col("race_year") + 1
-    overall_prev = overall.select(prev.alias("race_year"), F.col("season_rate").alias("prev_rate"))
-    team_prev = team.select(prev.alias("race_year"), "constructorId", "t_dnf", "t_n")
-    drv_prev = drv.select(prev.alias("race_year"), "driverId", "d_dnf", "d_n")
-    out = (feats.join(overall_prev, "race_year", "left")
-           .join(team_prev, ["race_year", "constructorId"], "left")
-           .join(drv_prev, ["race_year", "driverId"], "left"))
+    span = Window.orderBy("race_year").rangeBetween(-seasons, -1)
+    overall = (feats.groupBy("race_year").agg(F.sum(dnf).alias("s_dnf"), F.count(F.lit(1)).alias("s_n"))
+               .select("race_year", (F.sum("s_dnf").over(span) / F.sum("s_n").over(span)).alias("prev_rate")))
+
+    def shrunk(key: str, name: str) -> DataFrame:
+        w = Window.partitionBy(key).orderBy("race_year").rangeBetween(-seasons, -1)
+        per = feats.groupBy("race_year", key).agg(F.sum(dnf).alias("k_dnf"), F.count(F.lit(1)).alias("k_n"))
+        return per.select("race_year", key, F.coalesce(F.sum("k_dnf").over(w), F.lit(0.0)).alias(f"{name}_dnf"),
+                          F.coalesce(F.sum("k_n").over(w), F.lit(0)).alias(f"{name}_n"))
+
+    out = (feats.join(overall, "race_year", "left")
+           .join(shrunk("constructorId", "t"), ["race_year", "constructorId"], "left")
+           .join(shrunk("driverId", "d"), ["race_year", "driverId"], "left"))
     base = F.coalesce(F.col("prev_rate"), F.lit(0.2))
-    k = F.lit(10.0)
+    k = F.lit(prior)
     return (out.withColumn("prev_rate", base)
             .withColumn("team_rate", (F.coalesce("t_dnf", F.lit(0.0)) + k * base) / (F.coalesce("t_n", F.lit(0)) + k))
             .withColumn("driver_rate", (F.coalesce("d_dnf", F.lit(0.0)) + k * base) / (F.coalesce("d_n", F.lit(0)) + k)))
@@ -165,12 +173,12 @@ def lap_features(lap_times: DataFrame, races: DataFrame, results: DataFrame,
 
 
 def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, pit_stops: DataFrame,
-                   cutoff: str = LAPS_CUTOFF, recent_seasons: int = 5) -> DataFrame:
+                   cutoff: str = LAPS_CUTOFF, recent_seasons: int = 5, shrink: float = 500.0) -> DataFrame:
     """Predicted time of every lap of races on or after ``cutoff``.
 
-    An additive median model: the circuit's typical clean lap over its most recent
-    training seasons, plus the typical extra time of a pit lap and of an opening lap, plus
-    the team's and the driver's typical offset from the circuit's clean lap.  Medians keep
+    An additive model: the circuit's median clean lap over its most recent training
+    seasons, plus the median extra time of a pit lap and of an opening lap, plus the team's
+    and the driver's shrunk mean offset from the circuit's clean lap in recent seasons.  Medians keep
     pit and incident laps from dragging the estimates.
     """
     feats = lap_features(lap_times, races, results, pit_stops)
@@ -192,8 +200,12 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, p
         med(F.when(F.col("pit") == 1, F.col("res"))),
         med(F.when((F.col("lap") == 1) & (F.col("pit") == 0), F.col("res")))).collect()[0]
     pit_delta, lap1_delta = pit_delta or 0.0, lap1_delta or 0.0
-    clean_res = resid.where(is_clean & F.col("res").isNotNull())
-    k = 50.0
+    # Team and driver pace drifts between eras: offsets come from the most recent
+    # training seasons only, shrunk towards zero by ``shrink`` pseudo-laps.
+    latest = train.agg(F.max("race_year")).collect()[0][0] or 0
+    clean_res = resid.where(is_clean & F.col("res").isNotNull()
+                            & (F.col("race_year") > F.lit(latest - recent_seasons)))
+    k = shrink
     team = (clean_res.groupBy("constructorId")
             .agg((F.sum("res") / (F.count(F.lit(1)) + k)).alias("team_off")))
     drv = (clean_res.groupBy("driverId")
