@@ -29,9 +29,14 @@ def pagerank_over_orders(placed: DataFrame, group: str, node: str, order: str,
     running sum over the group's order, so no pair of nodes is ever materialised.  Nodes
     with no out-edge spread their score evenly.  Iterates until the sum of absolute
     changes is below ``tolerance``.  Returns (node, score).
+
+    The entries are hash-partitioned by group once and checkpointed, so each round's
+    window reuses that layout.  Each round's scores are checkpointed to the shared folder:
+    a round reads the previous scores twice, so an uncut lineage would double per round.
     """
     ahead = F.rank().over(Window.partitionBy(group).orderBy(order)) - 1
-    entries = placed.select(group, node, order, ahead.alias("ahead")).checkpoint(eager=True)
+    entries = (placed.select(group, node, order, ahead.alias("ahead"))
+               .repartition(group).checkpoint(eager=True))
     out_weight = entries.groupBy(node).agg(F.sum("ahead").alias("out_w"))
     n = out_weight.count()
     scores = out_weight.select(node, "out_w", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
