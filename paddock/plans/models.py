@@ -53,7 +53,7 @@ def finish_position_model(results: DataFrame, races: DataFrame, qualifying: Data
     The model is the conditional median of the finishing order given the (grid slot,
     qualifying place) cell, learned from the last ``recent_seasons`` seasons before the
     cutoff; cells never seen fall back to the grid-slot median, then to the grid slot.
-    Medians minimise absolute error, which is how the prediction is judged.
+    Medians minimise absolute error, the measure the predictions are scored by.
     """
     feats = entry_features(results, races, qualifying)
     train, test = _split(feats, cutoff)

@@ -3,7 +3,7 @@
 Each ``<job>.sql`` file states a job's result in plain SQL over the landing tables
 registered as views under their own names (DuckDB dialect).  The test suite runs the
 statement and the Spark job over the same small tables and compares the answers, so the
-files document each job's contract in a second, declarative form.
+files document what each job returns in a second, declarative form.
 """
 
 from __future__ import annotations
