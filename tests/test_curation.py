@@ -135,3 +135,14 @@ def test_same_input_in_one_or_many_partitions_gives_the_same_rows(spark, tmp_dir
     one = curation.curate(df.coalesce(1), specs.RESULTS, STAMP).collect()
     many = curation.curate(df.repartition(7), specs.RESULTS, STAMP).collect()
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+
+
+def test_two_refreshes_with_a_fixed_clock_give_equal_tables(spark, tmp_dir):
+    landing = write_landing(os.path.join(tmp_dir, "landing"))
+    tables = []
+    for run in ("a", "b"):
+        out = os.path.join(tmp_dir, run)
+        curation.refresh_curated(spark, landing, out, as_of=STAMP)
+        tables.append({spec.name: sorted(map(tuple, curation.read_curated(spark, out, spec).collect()), key=repr)
+                       for spec in specs.CURATED_ZONE})
+    assert tables[0] == tables[1]
