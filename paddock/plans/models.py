@@ -181,7 +181,8 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, p
     and the driver's shrunk mean offset from the circuit's clean lap in recent seasons.  Medians keep
     pit and incident laps from dragging the estimates.
     """
-    feats = lap_features(lap_times, races, results, pit_stops)
+    # The feature table feeds three aggregates and the scoring: build it once.
+    feats = lap_features(lap_times, races, results, pit_stops).checkpoint(eager=True)
     train, test = _split(feats, cutoff)
 
     def med(c):
@@ -194,15 +195,15 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, p
             .where(F.col("race_year") > F.col("last_year") - recent_seasons)
             .groupBy("circuitId").agg(med("milliseconds").alias("base")))
     resid = train.join(base, "circuitId", "left").withColumn("res", F.col("milliseconds") - F.col("base"))
-    # The three global constants come from one pass over the training laps.
-    overall, pit_delta, lap1_delta = resid.agg(
+    # The global constants come from one pass over the training laps.
+    overall, pit_delta, lap1_delta, latest = resid.agg(
         med(F.when(is_clean, F.col("milliseconds")).cast("double")),
         med(F.when(F.col("pit") == 1, F.col("res"))),
-        med(F.when((F.col("lap") == 1) & (F.col("pit") == 0), F.col("res")))).collect()[0]
-    pit_delta, lap1_delta = pit_delta or 0.0, lap1_delta or 0.0
+        med(F.when((F.col("lap") == 1) & (F.col("pit") == 0), F.col("res"))),
+        F.max("race_year")).collect()[0]
+    pit_delta, lap1_delta, latest = pit_delta or 0.0, lap1_delta or 0.0, latest or 0
     # Team and driver pace drifts between eras: offsets come from the most recent
     # training seasons only, shrunk towards zero by ``shrink`` pseudo-laps.
-    latest = train.agg(F.max("race_year")).collect()[0][0] or 0
     clean_res = resid.where(is_clean & F.col("res").isNotNull()
                             & (F.col("race_year") > F.lit(latest - recent_seasons)))
     k = shrink
