@@ -11,7 +11,7 @@ from paddock.functions.columns import audit_timestamp
 from paddock.operators.relational import lookup_join, standings
 from paddock.plans import specs
 from paddock.plans.curation import read_curated
-from paddock.sources.files import parquet_overwrite, parquet_scan
+from paddock.sources.files import parquet_overwrite, parquet_scan, write_counted
 
 RACE_RESULTS_COLUMNS = ("race_year", "race_name", "race_date", "circuit_location",
                         "driver_name", "driver_number", "driver_nationality", "team", "grid",
@@ -82,13 +82,10 @@ def refresh_presentation(spark: SparkSession, curated_dir: str, presentation_dir
     """
     wide = race_results(*read_curated_inputs(spark, curated_dir), as_of=as_of)
     rr_path = presentation_path(presentation_dir, "race_results")
-    parquet_overwrite(wide, rr_path)
+    counts = [("race_results", write_counted(wide, lambda df: parquet_overwrite(df, rr_path)))]
     written = parquet_scan(spark, rr_path, wide.schema)
-    counts = [("race_results", written.count())]
     for name, build in (("driver_standings", driver_standings),
                         ("constructor_standings", constructor_standings)):
         path = presentation_path(presentation_dir, name)
-        out = build(written)
-        parquet_overwrite(out, path)
-        counts.append((name, parquet_scan(spark, path, out.schema).count()))
+        counts.append((name, write_counted(build(written), lambda df, p=path: parquet_overwrite(df, p))))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -5,9 +5,9 @@ Every path is a URI; the session's configured filesystems decide what is reachab
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,3 +86,18 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path))
+
+
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return the number of rows it wrote.
+
+    The count is observed by the write job itself, so no second job re-reads the output.
+    """
+    seen = Observation("rows_written")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    write(observed)
+    try:
+        return int(seen.get["rows"])
+    except Exception:
+        # An input without partitions runs no task, so nothing was observed: count it.
+        return df.count()
