@@ -109,20 +109,22 @@ def dnf_classifier(results: DataFrame, races: DataFrame, constructors: DataFrame
                    cutoff: str = RESULTS_CUTOFF) -> DataFrame:
     """Probability that each result of races on or after ``cutoff`` is not classified.
 
-    Logistic regression on the log-odds of the previous season's overall, team and driver
-    rates plus the relative grid slot; the season-level rate lets the model follow the
+    Logistic regression on the log-odds of the prior seasons' overall, team and driver
+    rates, the relative grid slot, a pit-lane start and whether the team is a known one; the season-level rate lets the model follow the
     long-run fall in retirements instead of repeating the training era's average.
     """
     feats = entry_features(results, races)
-    feats = feats.join(constructors.select("constructorId").distinct(), "constructorId", "left")
+    known = constructors.select("constructorId").distinct().withColumn("team_known", F.lit(1.0))
+    feats = feats.join(known, "constructorId", "left").na.fill({"team_known": 0.0})
     feats = _previous_season_rates(feats).withColumn(
         "label", F.col("position").isNull().cast("double"))
     feats = feats.select("*", _logit(F.col("prev_rate")).alias("f_season"),
                          _logit(F.col("team_rate")).alias("f_team"),
                          _logit(F.col("driver_rate")).alias("f_driver"),
                          (F.col("grid_adj") / F.col("field_size")).alias("f_grid"),
-                         (F.col("grid") == 0).cast("double").alias("f_pitlane"))
-    cols = ["f_season", "f_team", "f_driver", "f_grid", "f_pitlane"]
+                         (F.col("grid") == 0).cast("double").alias("f_pitlane"),
+                         F.col("team_known").alias("f_team_known"))
+    cols = ["f_season", "f_team", "f_driver", "f_grid", "f_pitlane", "f_team_known"]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     train, test = _split(assembled, cutoff)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4,
