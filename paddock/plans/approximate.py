@@ -7,7 +7,7 @@ plain grouped counts, which combine map-side as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.sketches import distinct_count, quantiles
@@ -41,11 +41,11 @@ def approx_lap_heavy_hitters(lap_times: DataFrame, min_share: float = 0.01) -> D
     """Drivers holding at least ``min_share`` of all lap rows, with their row counts.
 
     Per-driver counts combine map-side, so only one partial count per driver and task is
-    shuffled; the total is the sum of those counts over the (small) per-driver table.
+    shuffled; the total is a plain row count, which Parquet answers from file footers.
     """
+    total = lap_times.count()
     counts = lap_times.groupBy(F.col("driverId").alias("driver_id")).agg(F.count(F.lit(1)).alias("laps"))
-    total = F.sum("laps").over(Window.partitionBy())
-    return (counts.withColumn("share", F.col("laps") / total)
+    return (counts.withColumn("share", F.col("laps") / F.lit(float(max(total, 1))))
             .where(F.col("share") >= F.lit(min_share)))
 
 
