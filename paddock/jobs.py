@@ -311,3 +311,8 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
 def driver_style_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Drivers grouped by career profile: pace, consistency, reliability, overtaking."""
     return models.driver_style_clusters(*read_tables(spark, root, "results", "lap_times", "races"))
+
+
+def sprint_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Season sprint-race points, wins and retirements per driver id."""
+    return seasons.sprint_standings(*read_tables(spark, root, "sprint_results", "races"))

@@ -215,3 +215,17 @@ def dnf_rate_by_constructor(results: DataFrame, races: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.count_if(F.col("position").isNull()).alias("not_classified"))
             .withColumn("rate", F.col("not_classified") / F.col("entries")))
+
+
+def sprint_standings(sprint_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Season sprint-race record per driver id: sprints, points, wins and retirements.
+
+    Each distinct sprint resultId counts once; rows whose race is missing are left out; a
+    NULL points cell counts 0.
+    """
+    return (season_results(sprint_results, races)
+            .groupBy("race_year", F.col("driverId").alias("driver_id"))
+            .agg(F.count(F.lit(1)).alias("sprints"),
+                 F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("sprint_points"),
+                 F.count_if(is_win()).alias("sprint_wins"),
+                 F.count_if(F.col("position").isNull()).alias("not_classified")))

@@ -56,3 +56,17 @@ def test_partition_refresh_touches_only_new_races(spark, tmp_dir):
     assert [(r.result_id, r.points) for r in new] == [(7, 26)]
     assert all(r.ingestion_date == old.replace(tzinfo=None) for r in rows if r.race_id != 1002)
     assert len([r for r in rows if r.race_id != 1002]) == 7
+
+
+def test_full_refresh_rerun_gives_the_same_tables(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    os.makedirs(src)
+    _archive(os.path.join(src, "week.zip"), {**FILES, **EXTRA})
+    lake = os.path.join(tmp_dir, "lake")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS rerun LOCATION '{tmp_dir}/wh'")
+    snapshots = []
+    for _ in range(2):
+        refresh.full_refresh(spark, os.path.join(src, "*.zip"), lake, "rerun", as_of=STAMP)
+        snapshots.append({name: sorted(map(tuple, spark.table(f"rerun.{name}").collect()), key=repr)
+                          for name in ("driver_standings", "constructor_standings", "races", "races_results")})
+    assert snapshots[0] == snapshots[1]
