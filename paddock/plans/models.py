@@ -226,20 +226,19 @@ def driver_style_clusters(results: DataFrame, lap_times: DataFrame, races: DataF
                           k: int = 4, seed: int = 7) -> DataFrame:
     """Group drivers by career profile into ``k`` clusters (k-means on standardised features).
 
-    pace: median over races of the driver's median lap relative to the race's median lap
-    (below 1 is faster); consistency: mean over races of the spread of its lap times
-    relative to its median lap; reliability: share of entries classified; overtaking:
-    mean places gained from grid to finish (grid slot > 0, classified finishes).
+    pace: median over races of the car's mean lap relative to the race's median car (below
+    1 is faster); consistency: mean over races of the spread of the car's lap times relative
+    to its mean lap; reliability: share of entries classified; overtaking: mean places
+    gained from grid to finish (grid slot > 0, classified finishes).  The laps are read in
+    one pass: everything after the per-car aggregate works on one row per car and race.
     """
-    laps = unique_laps(lap_times)
-    race_med = laps.groupBy("raceId").agg(F.expr("percentile_approx(milliseconds, 0.5, 10000)").alias("race_med"))
-    per_race = (laps.groupBy("raceId", "driverId")
-                .agg(F.expr("percentile_approx(milliseconds, 0.5, 10000)").alias("own_med"),
-                     F.stddev_pop("milliseconds").alias("sd"))
-                .join(race_med, "raceId"))
-    lap_profile = (per_race.groupBy("driverId")
-                   .agg(F.expr("percentile_approx(own_med / race_med, 0.5, 10000)").alias("pace"),
-                        F.avg(F.col("sd") / F.col("own_med")).alias("consistency")))
+    per_car = (unique_laps(lap_times).groupBy("raceId", "driverId")
+               .agg(F.avg("milliseconds").alias("own_mean"), F.stddev_pop("milliseconds").alias("sd")))
+    race_ref = per_car.groupBy("raceId").agg(F.percentile_approx("own_mean", 0.5, 10000).alias("race_ref"))
+    lap_profile = (per_car.join(race_ref, "raceId")
+                   .groupBy("driverId")
+                   .agg(F.percentile_approx(F.col("own_mean") / F.col("race_ref"), 0.5, 10000).alias("pace"),
+                        F.avg(F.col("sd") / F.col("own_mean")).alias("consistency")))
     res = unique_results(results).join(races.select("raceId"), "raceId", "left_semi")
     res_profile = (res.groupBy("driverId")
                    .agg(F.avg(F.col("position").isNotNull().cast("double")).alias("reliability"),
@@ -247,7 +246,8 @@ def driver_style_clusters(results: DataFrame, lap_times: DataFrame, races: DataF
                                      F.col("grid") - F.col("position"))).alias("overtaking"),
                         F.count(F.lit(1)).alias("entries")))
     profile = (res_profile.join(lap_profile, "driverId", "left")
-               .na.fill({"pace": 1.0, "consistency": 0.0, "overtaking": 0.0}))
+               .na.fill({"pace": 1.0, "consistency": 0.0, "overtaking": 0.0})
+               .checkpoint(eager=True))
     cols = ["pace", "consistency", "reliability", "overtaking"]
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(profile)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
