@@ -16,7 +16,7 @@ from paddock.functions.columns import (audit_timestamp, drop_columns, rename_col
                                        sentinel_to_null)
 from paddock.plans.specs import AUDIT_COLUMN, CURATED_ZONE, TableSpec
 from paddock.sources.files import (csv_typed_scan, parquet_overwrite, parquet_scan,
-                                   partitioned_overwrite, partitioned_scan, write_counted)
+                                   partitioned_overwrite, partitioned_scan)
 
 
 def curate(df: DataFrame, spec: TableSpec, as_of: _dt.datetime | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def refresh_curated(spark: SparkSession, landing_dir: str, curated_dir: str,
     scans = [(spec, scan_landing(spark, landing_dir, spec)) for spec in specs]
     counts = []
     for spec, df in scans:
-        rows = write_counted(curate(df, spec, stamp),
-                             lambda out, spec=spec: write_curated(out, curated_dir, spec))
-        counts.append((spec.name, rows))
+        write_curated(curate(df, spec, stamp), curated_dir, spec)
+        # Counting the written table reads only Parquet footers.
+        counts.append((spec.name, read_curated(spark, curated_dir, spec).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
