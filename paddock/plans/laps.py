@@ -23,7 +23,7 @@ def unique_stops(pit_stops: DataFrame) -> DataFrame:
     return pit_stops.dropDuplicates(STOP_KEY)
 
 
-def _ids(df: DataFrame) -> list:
+def _ids() -> list:
     return [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
 
 
@@ -35,7 +35,7 @@ def fastest_lap_per_race(lap_times: DataFrame, races: DataFrame) -> DataFrame:
                .groupBy("raceId", "driverId", "best_ms")
                .agg(F.min(F.struct("lap", "time")).alias("first")))
     return (holders.join(races.select("raceId", F.col("year").alias("race_year")), "raceId", "left")
-            .select(*_ids(holders), "race_year", F.col("first.lap").alias("lap"), "best_ms",
+            .select(*_ids(), "race_year", F.col("first.lap").alias("lap"), "best_ms",
                     F.col("first.time").alias("lap_time")))
 
 
@@ -47,7 +47,7 @@ def lap_time_stats(lap_times: DataFrame) -> DataFrame:
                  F.max(ms).alias("worst_ms"), F.avg(ms).alias("mean_ms"),
                  F.coalesce(F.stddev_pop(ms), F.lit(0.0)).alias("stddev_ms"),
                  F.sum(ms.cast("bigint")).alias("total_ms"))
-            .select(*_ids(lap_times), "laps", "best_ms", "worst_ms", "mean_ms", "stddev_ms",
+            .select(*_ids(), "laps", "best_ms", "worst_ms", "mean_ms", "stddev_ms",
                     "total_ms"))
 
 
@@ -57,7 +57,7 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
             .groupBy("raceId", "driverId")
             .agg(F.count(F.lit(1)).alias("laps_led"), F.min("lap").alias("first_lap_led"),
                  F.max("lap").alias("last_lap_led"))
-            .select(*_ids(lap_times), "laps_led", "first_lap_led", "last_lap_led"))
+            .select(*_ids(), "laps_led", "first_lap_led", "last_lap_led"))
 
 
 def position_changes(lap_times: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
                   .cast("bigint").alias("places_lost"),
                  F.min_by("position", "lap").alias("start_position"),
                  F.max_by("position", "lap").alias("end_position"))
-            .select(*_ids(lap_times), "changes", "places_gained", "places_lost",
+            .select(*_ids(), "changes", "places_gained", "places_lost",
                     "start_position", "end_position"))
 
 
@@ -90,7 +90,7 @@ def lap_time_outliers(lap_times: DataFrame, factor: float = 1.2) -> DataFrame:
                    .cast("int").alias("median_ms")))
     return (laps.join(median, "raceId")
             .where(F.col("milliseconds") > F.lit(factor) * F.col("median_ms"))
-            .select(*_ids(laps), "lap", "milliseconds", "median_ms",
+            .select(*_ids(), "lap", "milliseconds", "median_ms",
                     (F.col("milliseconds") / F.col("median_ms")).alias("ratio")))
 
 
@@ -108,7 +108,7 @@ def top_laps_per_circuit(lap_times: DataFrame, races: DataFrame, top: int = 10)
     ranked = laps.withColumn("rank", F.rank().over(
         Window.partitionBy("circuit_id").orderBy("milliseconds")))
     return ranked.where(F.col("rank") <= top).select(
-        "circuit_id", *_ids(laps), "lap", "milliseconds", "race_year", "rank")
+        "circuit_id", *_ids(), "lap", "milliseconds", "race_year", "rank")
 
 
 def stint_lengths(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def stint_lengths(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
              .where(F.col("lap").between(F.col("first_lap"), F.col("end_lap")))
              .groupBy("raceId", "driverId", "stint").agg(F.avg("milliseconds").alias("mean_ms")))
     return (stints.join(means, ["raceId", "driverId", "stint"], "left")
-            .select(*_ids(stints), F.col("stint").cast("int").alias("stint"), "first_lap",
+            .select(*_ids(), F.col("stint").cast("int").alias("stint"), "first_lap",
                     F.col("end_lap").alias("last_lap"),
                     (F.col("end_lap") - F.col("first_lap") + 1).alias("laps"), "mean_ms"))
 
@@ -139,7 +139,7 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
                  F.sum(F.col("milliseconds").cast("bigint")).alias("total_ms"),
                  F.min("milliseconds").alias("fastest_ms"),
                  F.array_sort(F.collect_list("lap")).alias("laps"))
-            .select(*_ids(pit_stops), "stops", "total_ms", "fastest_ms", "laps"))
+            .select(*_ids(), "stops", "total_ms", "fastest_ms", "laps"))
 
 
 def fastest_pit_stop_per_race(pit_stops: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def fastest_pit_stop_per_race(pit_stops: DataFrame) -> DataFrame:
     stops = unique_stops(pit_stops)
     best = stops.groupBy("raceId").agg(F.min("milliseconds").alias("best_ms"))
     return (stops.join(best, "raceId").where(F.col("milliseconds") == F.col("best_ms"))
-            .select(*_ids(stops), "stop", "lap", "best_ms"))
+            .select(*_ids(), "stop", "lap", "best_ms"))
 
 
 def lap_chart(lap_times: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def lap_chart(lap_times: DataFrame) -> DataFrame:
     positions = F.when(F.col("last") >= 1, F.transform(
         F.sequence(F.lit(1), F.col("last")), lambda k: F.element_at(F.col("by_lap"), k)
     )).otherwise(F.array().cast("array<int>"))
-    return grouped.select(*_ids(grouped), "laps", positions.alias("positions"))
+    return grouped.select(*_ids(), "laps", positions.alias("positions"))
 
 
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
@@ -171,5 +171,5 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
              .withColumn("seen", F.count(F.lit(1)).over(car))
              .where(F.col("seen") == F.col("lap")))
     leader = F.min("elapsed_ms").over(Window.partitionBy("raceId", "lap"))
-    return timed.select(*_ids(timed), "lap", "elapsed_ms",
+    return timed.select(*_ids(), "lap", "elapsed_ms",
                         (F.col("elapsed_ms") - leader).alias("gap_ms"))
