@@ -164,7 +164,8 @@ def lap_chart(lap_times: DataFrame) -> DataFrame:
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     """Each car's elapsed time and gap to the race leader at the end of every lap."""
     # Hash-partitioning on race once serves the de-duplication and both windows.
-    laps = lap_times.repartition("raceId").dropDuplicates(LAP_KEY)
+    # Elapsed time counts laps 1..k, so only laps numbered from 1 take part.
+    laps = lap_times.where(F.col("lap") >= 1).repartition("raceId").dropDuplicates(LAP_KEY)
     car = (Window.partitionBy("raceId", "driverId").orderBy("lap")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     timed = (laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(car))
