@@ -50,10 +50,14 @@ def pagerank_over_orders(placed: DataFrame, group: str, node: str, order: str,
                   .withColumn("flow", F.coalesce(F.sum("share").over(behind), F.lit(0.0)))
                   .groupBy(node).agg(F.sum("flow").alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (scores.join(inflow, node, "left")
-               .select(node, "out_w", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("score"), F.col("score").alias("previous"))
-               .checkpoint(eager=True))
+        step = (scores.join(inflow, node, "left")
+                .select(node, "out_w", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                        .alias("score"), F.col("score").alias("previous"))
+                .persist())
+        # Cached first, so writing the checkpoint reads the round's result instead of
+        # computing it a second time.
+        new = step.checkpoint(eager=True)
+        step.unpersist()
         stats = new.agg(F.sum(F.abs(F.col("score") - F.col("previous"))),
                         F.sum(F.when(F.col("out_w") == 0, F.col("score")))).collect()[0]
         scores = new.drop("previous")
@@ -87,10 +91,12 @@ def connected_components(membership: DataFrame, node: str, group_cols: list[str]
                 .select(node, F.least("label", F.coalesce("offered", "label")).alias("label"),
                         F.col("label").alias("previous")))
         target = step.select(F.col(node).alias("__t"), F.col("label").alias("__tl"))
-        jumped = (step.join(target, step["label"] == target["__t"], "left")
+        cached = (step.join(target, step["label"] == target["__t"], "left")
                   .select(node, F.least("label", F.coalesce("__tl", "label")).alias("label"),
                           "previous")
-                  .checkpoint(eager=True))
+                  .persist())
+        jumped = cached.checkpoint(eager=True)
+        cached.unpersist()
         changed = jumped.where(F.col("label") != F.col("previous")).count()
         labels = jumped.drop("previous")
         if changed == 0:
