@@ -102,22 +102,42 @@ def landing_type_audit(tables: Mapping[str, DataFrame], cells=TYPED_CELLS) -> Da
 
 
 def referential_integrity_report(tables: Mapping[str, DataFrame], references=REFERENCES) -> DataFrame:
-    """Per reference: child rows with a NULL value and rows pointing at a missing parent."""
-    parts = []
-    for child, ccol, parent, pcol in references:
-        values = tables[child].groupBy(F.col(ccol).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        parents = tables[parent].select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
-        orphans = values.where(F.col("v").isNotNull()).join(parents, "v", "left_anti")
-        nulls = values.where(F.col("v").isNull()).select(F.col("n").alias("null_n"))
-        stats = (orphans.select(F.col("n").alias("orph_n"), F.lit(None).cast("long").alias("null_n"))
-                 .unionByName(nulls.select(F.lit(None).cast("long").alias("orph_n"), "null_n"))
-                 .agg(F.coalesce(F.sum("null_n"), F.lit(0)).cast("bigint").alias("null_rows"),
-                      F.coalesce(F.sum("orph_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                      F.count("orph_n").alias("orphan_values")))
-        parts.append(stats.select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
-                                  F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"),
-                                  "null_rows", "orphan_rows", "orphan_values"))
-    return reduce(DataFrame.unionByName, parts)
+    """Per reference: child rows with a NULL value and rows pointing at a missing parent.
+
+    Each child table is read once: its reference columns are unpivoted into (reference,
+    value) pairs and counted per value with map-side combining.  All parent keys are
+    gathered into one distinct (parent, value) table, so a single join marks the orphans.
+    """
+    def ref_struct(child, ccol, parent, pcol, value):
+        return F.struct(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
+                        F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"),
+                        value.cast("bigint").alias("v"))
+
+    by_child: dict[str, list] = {}
+    for ref in references:
+        by_child.setdefault(ref[0], []).append(ref)
+    pairs = [tables[child].select(F.inline(F.array(*[ref_struct(*r, F.col(r[1])) for r in refs])))
+             for child, refs in by_child.items()]
+    counts = (reduce(DataFrame.unionByName, pairs)
+              .groupBy("child_table", "child_column", "parent_table", "parent_column", "v")
+              .agg(F.count(F.lit(1)).alias("n")))
+    parents = sorted({(r[2], r[3]) for r in references})
+    keys = reduce(DataFrame.unionByName, [
+        tables[p].select(F.lit(p).alias("parent_table"), F.lit(c).alias("parent_column"),
+                         F.col(c).cast("bigint").alias("v")).where(F.col("v").isNotNull())
+        for p, c in parents]).distinct().withColumn("found", F.lit(True))
+    marked = counts.join(keys, ["parent_table", "parent_column", "v"], "left")
+    orphan = F.col("v").isNotNull() & F.col("found").isNull()
+    # One zero row per reference keeps references whose child table is empty.
+    zeros = (counts.sparkSession.range(1)
+             .select(F.inline(F.array(*[ref_struct(*r, F.lit(None)) for r in references])))
+             .select("*", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("boolean").alias("found")))
+    keys_cols = ["child_table", "child_column", "parent_table", "parent_column"]
+    return (marked.unionByName(zeros)
+            .groupBy(*keys_cols)
+            .agg(F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+                 F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                 F.count(F.when(orphan, F.lit(1))).alias("orphan_values")))
 
 
 def duplicate_key_report(tables: Mapping[str, DataFrame], keys=NATURAL_KEYS) -> DataFrame:
