@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.sources.workspace import written
+
 
 def _scalar(df: DataFrame) -> float:
     value = df.collect()[0][0]
@@ -67,38 +69,56 @@ def pagerank_over_orders(placed: DataFrame, group: str, node: str, order: str,
     return scores.select(node, "score")
 
 
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every node named in ``links`` with the smallest node it can reach.
+
+    Each round first attaches every node's larger neighbours to its smallest one, then
+    every node's smaller neighbours to the smallest of them, until a round changes
+    nothing; every component is then a star around its smallest node.  The number of links
+    never grows, and rounds grow with the logarithm of the longest chain.  Links with a
+    NULL end are ignored.  Returns (node, component).
+    """
+    edges = written(links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+                    .where((F.col(left) != F.col(right))).distinct(), "links")
+    state = _fingerprint(edges)
+    while state[0]:
+        near = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+            edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
+        nearest = near.groupBy("node").agg(F.min("other").alias("least"))
+        raised = (near.where("other > node").join(nearest, "node")
+                  .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct())
+        floor = raised.groupBy("high").agg(F.min("low").alias("least"))
+        lowered = (raised.join(floor, "high")
+                   .select(F.explode(F.array(F.struct("high", F.col("least").alias("low")),
+                                             F.struct(F.col("low").alias("high"), F.col("least").alias("low"))))
+                           .alias("link"))
+                   .select("link.*").where("high != low").distinct())
+        edges = written(lowered, "links")
+        previous, state = state, _fingerprint(edges)
+        if state == previous:
+            break
+    return (edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            .unionByName(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()))
+
+
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).collect()[0]
+    return row[0], row[1]
+
+
 def connected_components(membership: DataFrame, node: str, group_cols: list[str],
-                         nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
+                         nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     Two nodes are linked when they share a group (one row of ``membership`` per node and
-    group).  Each round takes the smallest label within every group, gives each node the
-    smallest label of its groups, then jumps each label to its own label's label; labels
-    only decrease and the loop ends when a round changes none.  ``nodes`` may add nodes
+    group): each member is linked to its group's smallest one.  ``nodes`` may add nodes
     without any group (they stay alone).  Returns (node, component).
     """
-    members = membership.select(node, *group_cols).dropDuplicates().checkpoint(eager=True)
-    all_nodes = members.select(node)
+    first = membership.groupBy(*group_cols).agg(F.min(node).alias("first"))
+    links = membership.select(node, *group_cols).join(first, group_cols)
+    found = linked_components(links, node, "first")
+    every = membership.select(node)
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select(node))
-    labels = all_nodes.distinct().select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = (members.join(labels, node)
-                     .groupBy(*group_cols).agg(F.min("label").alias("group_label")))
-        offered = (members.join(group_min, group_cols)
-                   .groupBy(node).agg(F.min("group_label").alias("offered")))
-        step = (labels.join(offered, node, "left")
-                .select(node, F.least("label", F.coalesce("offered", "label")).alias("label"),
-                        F.col("label").alias("previous")))
-        target = step.select(F.col(node).alias("__t"), F.col("label").alias("__tl"))
-        cached = (step.join(target, step["label"] == target["__t"], "left")
-                  .select(node, F.least("label", F.coalesce("__tl", "label")).alias("label"),
-                          "previous")
-                  .persist())
-        jumped = cached.checkpoint(eager=True)
-        cached.unpersist()
-        changed = jumped.where(F.col("label") != F.col("previous")).count()
-        labels = jumped.drop("previous")
-        if changed == 0:
-            break
-    return labels.select(node, F.col("label").alias("component"))
+        every = every.unionByName(nodes.select(node))
+    return (every.distinct().join(found, F.col(node) == found["node"], "left")
+            .select(node, F.coalesce("component", node).alias("component")))
