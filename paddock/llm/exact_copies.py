@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from paddock.sources.workspace import scratch_folder, written
 
-_TEXT = F.coalesce(F.col("text"), F.lit(""))
+
+def _text() -> Column:
+    return F.coalesce(F.col("text"), F.lit(""))
 
 
 def _bucket(depth: int) -> Column:
@@ -26,7 +28,7 @@ def text_index(docs: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
     text_sha256, keep_id, group_size), where keep_id is the largest doc_id with that text.
     """
     entries = written(
-        docs.select("doc_id", _TEXT.alias("text"), F.xxhash64(_TEXT).alias("key"))
+        docs.select("doc_id", _text().alias("text"), F.xxhash64(_text()).alias("key"))
         .groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "text-entries")
     depth = max(0, (entries.count() - 1) // bucket_rows).bit_length()
@@ -47,7 +49,7 @@ def exact_copies(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     all marked like it.  Columns other than doc_id and text are ignored.
     """
     index = text_index(docs) if index is None else index
-    found = docs.select("doc_id", F.xxhash64(_TEXT).alias("key"), F.sha2(_TEXT, 256).alias("text_sha256"))
+    found = docs.select("doc_id", F.xxhash64(_text()).alias("key"), F.sha2(_text(), 256).alias("text_sha256"))
     return (found.join(index, ["key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))

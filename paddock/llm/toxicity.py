@@ -37,7 +37,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> Dat
     return written(parts[0].unionByName(parts[1]), "examples")
 
 
-def telling_words(docs: DataFrame, examples: DataFrame, most: int, least_texts: int = 3, least_evidence: float = 10.0) -> list[str]:
+def telling_words(docs: DataFrame, examples: DataFrame, most: int, least_texts: int = 5, least_evidence: float = 20.0) -> list[str]:
     """The words that tell the two classes of examples apart best, by chi-square, ``most`` at most.
 
     Near copies would let one text vote many times, so of texts with the same smallest
