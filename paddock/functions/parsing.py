@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import NULL_TOKEN
 
 # Whole text of an optionally signed integer.
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 # Whole text of an optionally signed decimal number with an optional fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Lap time as m:ss.SSS: minutes, two-digit seconds below 60, exactly three fraction digits.
-LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 # Calendar date as yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 
@@ -29,7 +29,7 @@ def _c(c: str | Column) -> Column:
 
 def decimal_or_null(text: str | Column) -> Column:
     """The text read as a double; NULL when it is not a number."""
-    return _c(text).try_cast("double")
+    return F.when(is_strict_decimal(text), _c(text).try_cast("double"))
 
 
 def decimal_or_zero(text: str | Column) -> Column:
@@ -38,12 +38,12 @@ def decimal_or_zero(text: str | Column) -> Column:
 
 
 def lap_time_ms(text: str | Column) -> Column:
-    """Milliseconds of a ``m:ss.SSS`` lap time; NULL for any other text."""
+    """Milliseconds of a ``m:ss.SSS`` lap time; NULL for other texts and times beyond 32 bits."""
     t = _c(text)
-    ms = (F.regexp_extract(t, LAP_TIME_PATTERN, 1).try_cast("int") * 60000
+    ms = (F.regexp_extract(t, LAP_TIME_PATTERN, 1).try_cast("decimal(30, 0)") * 60000
           + F.regexp_extract(t, LAP_TIME_PATTERN, 2).try_cast("int") * 1000
           + F.regexp_extract(t, LAP_TIME_PATTERN, 3).try_cast("int"))
-    return F.when(t.rlike(LAP_TIME_PATTERN), ms)
+    return F.when(t.rlike(LAP_TIME_PATTERN), ms.try_cast("int"))
 
 
 def is_strict_int32(text: str | Column) -> Column:

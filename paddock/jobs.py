@@ -190,6 +190,11 @@ def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
     return laps.pit_stop_summary(*read_tables(spark, root, "pit_stops"))
 
 
+def pit_loss_by_circuit(spark: SparkSession, root: str) -> DataFrame:
+    """Race time that a pit stop costs at each circuit."""
+    return laps.pit_loss_by_circuit(*read_tables(spark, root, "lap_times", "pit_stops", "races"))
+
+
 def fastest_pit_stop_per_race(spark: SparkSession, root: str) -> DataFrame:
     """The quickest pit stop of every race."""
     return laps.fastest_pit_stop_per_race(*read_tables(spark, root, "pit_stops"))

@@ -9,6 +9,8 @@ round, not the whole run.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,7 @@ def _scalar(df: DataFrame) -> float:
 
 
 def pagerank_over_orders(placed: DataFrame, group: str, node: str, order: str,
-                         damping: float = 0.85, tolerance: float = 1e-10,
-                         max_rounds: int = 1000) -> DataFrame:
+                         damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank where, in every group, each node links to every node placed ahead of it.
 
     ``placed`` has one row per (group, node) with a numeric ``order`` (smaller is ahead).
@@ -30,7 +31,8 @@ def pagerank_over_orders(placed: DataFrame, group: str, node: str, order: str,
     nodes placed strictly behind it, of their score divided by their total out-weight: a
     running sum over the group's order, so no pair of nodes is ever materialised.  Nodes
     with no out-edge spread their score evenly.  Iterates until the sum of absolute
-    changes is below ``tolerance``.  Returns (node, score).
+    changes is below ``tolerance``.  Every round shrinks that sum by ``damping`` at least, so
+    the rounds it can take are known; needing more is an error.  Returns (node, score).
 
     The entries are hash-partitioned by group once and checkpointed, so each round's
     window reuses that layout.  Each round's scores are checkpointed to the shared folder:
@@ -41,11 +43,13 @@ def pagerank_over_orders(placed: DataFrame, group: str, node: str, order: str,
                .repartition(group).checkpoint(eager=True))
     out_weight = entries.groupBy(node).agg(F.sum("ahead").alias("out_w"))
     n = out_weight.count()
+    if n == 0:
+        return out_weight.select(node, F.lit(0.0).alias("score"))
     scores = out_weight.select(node, "out_w", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     behind = (Window.partitionBy(group).orderBy(F.desc(order))
               .rangeBetween(Window.unboundedPreceding, -1))
     dangling = _scalar(scores.where(F.col("out_w") == 0).agg(F.sum("score")))
-    for _ in range(max_rounds):
+    for _ in range(math.ceil(math.log(tolerance / 2) / math.log(damping)) + 2):
         share = scores.select(node, F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w"))
                               .otherwise(F.lit(0.0)).alias("share"))
         inflow = (entries.join(share, node)
@@ -65,8 +69,8 @@ def pagerank_over_orders(placed: DataFrame, group: str, node: str, order: str,
         scores = new.drop("previous")
         dangling = float(stats[1] or 0.0)
         if float(stats[0]) < tolerance:
-            break
-    return scores.select(node, "score")
+            return scores.select(node, "score")
+    raise ArithmeticError(f"scores still change by {stats[0]}; the tolerance is too small for this many nodes")
 
 
 def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -84,10 +88,13 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
     while state[0]:
         near = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
             edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
-        nearest = near.groupBy("node").agg(F.min("other").alias("least"))
+        # Smallest neighbours are stored before they are joined back: the join can then split
+        # the rows of a node that a large part of all links share.
+        nearest = written(near.groupBy("node").agg(F.min("other").alias("least")), "links")
         raised = (near.where("other > node").join(nearest, "node")
                   .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct())
-        floor = raised.groupBy("high").agg(F.min("low").alias("least"))
+        raised = written(raised, "links")
+        floor = written(raised.groupBy("high").agg(F.min("low").alias("least")), "links")
         lowered = (raised.join(floor, "high")
                    .select(F.explode(F.array(F.struct("high", F.col("least").alias("low")),
                                              F.struct(F.col("low").alias("high"), F.col("least").alias("low"))))

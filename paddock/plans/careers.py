@@ -40,7 +40,7 @@ def _number_in_order(df: DataFrame, key: str, order: list[str], name: str) -> Da
     more than one block of one key, so a key with a very long history is spread over many
     tasks instead of one.
     """
-    blocked = df.withColumn("__block", F.substring(F.col(order[0]), 1, 4))
+    blocked = df.withColumn("__block", F.coalesce(F.substring(F.col(order[0]), 1, 4), F.lit("")))
     sizes = blocked.groupBy(key, "__block").agg(F.count(F.lit(1)).alias("__n"))
     before = (Window.partitionBy(key).orderBy("__block")
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -46,7 +46,8 @@ def curated_path(curated_dir: str, spec: TableSpec) -> str:
 def scan_landing(spark: SparkSession, landing_dir: str, spec: TableSpec,
                  csv_options: dict | None = None) -> DataFrame:
     """Scan one landing file under its declared schema."""
-    return csv_typed_scan(spark, landing_path(landing_dir, spec), spec.schema, csv_options)
+    options = {"multiLine": str(spec.multi_line).lower(), **(csv_options or {})}
+    return csv_typed_scan(spark, landing_path(landing_dir, spec), spec.schema, options)
 
 
 def write_curated(df: DataFrame, curated_dir: str, spec: TableSpec) -> None:

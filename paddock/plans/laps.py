@@ -174,3 +174,27 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     leader = F.min("elapsed_ms").over(Window.partitionBy("raceId", "lap"))
     return timed.select(*_ids(), "lap", "elapsed_ms",
                         (F.col("elapsed_ms") - leader).alias("gap_ms"))
+
+
+def pit_loss_by_circuit(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Race time that a pit stop costs at each circuit: stops measured and their median loss.
+
+    A stop's loss is its lap and the next one, less two normal laps of the same car: the
+    median of its laps without the first, pit laps and the laps after them.  A stop isn't
+    measured if either lap is missing, if the next one has a stop too, or if the car has no
+    normal lap.
+    """
+    pits = pit_stops.select("raceId", "driverId", "lap").distinct()
+    marks = (pits.withColumn("pit", F.lit(True)).unionByName(
+        pits.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"), F.lit(False).alias("pit")))
+        .groupBy(*LAP_KEY).agg(F.max("pit").alias("pit")))
+    car = Window.partitionBy("raceId", "driverId")
+    marked = (unique_laps(lap_times.select(*LAP_KEY, "milliseconds")).join(marks, LAP_KEY, "left")
+              .withColumn("next", F.lead(F.struct("lap", "milliseconds", F.coalesce("pit", F.lit(False)).alias("pit")))
+                          .over(car.orderBy("lap")))
+              .withColumn("normal", F.median(F.when((F.col("lap") > 1) & F.col("pit").isNull(), F.col("milliseconds"))).over(car)))
+    loss = F.col("milliseconds") + F.col("next.milliseconds") - 2 * F.col("normal")
+    return (marked.where(F.col("pit") & ~F.col("next.pit") & (F.col("next.lap") == F.col("lap") + 1) & F.col("normal").isNotNull())
+            .join(races.select("raceId", "circuitId"), "raceId")
+            .groupBy(F.col("circuitId").alias("circuit_id"))
+            .agg(F.count("*").alias("stops"), F.median(loss).alias("median_loss_ms")))

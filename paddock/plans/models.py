@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.common import unique_results
@@ -46,49 +46,64 @@ def _split(df: DataFrame, cutoff: str):
     return df.where(F.col("race_date") < cutoff), df.where(F.col("race_date") >= cutoff)
 
 
+#: How often a row of the latest season counts in weighted medians.
+RECENCY_UNIT = 10_000
+
+
+def _recency(train: DataFrame, yearly: float) -> Column:
+    """Whole-number weight of a row: less by the factor ``yearly`` for each season of age, 1 at least."""
+    last = train.agg(F.max("race_year")).collect()[0][0] or 0
+    age = F.lit(last) - F.col("race_year")
+    return F.greatest(F.lit(1), F.round(RECENCY_UNIT * F.pow(F.lit(yearly), age))).cast("long")
+
+
 def finish_position_model(results: DataFrame, races: DataFrame, qualifying: DataFrame,
-                          cutoff: str = RESULTS_CUTOFF, recent_seasons: int = 10) -> DataFrame:
+                          cutoff: str = RESULTS_CUTOFF, yearly: float = 0.85, shrink: float = 20.0) -> DataFrame:
     """Predicted finishing order of every result of races on or after ``cutoff``.
 
     The model is the conditional median of the finishing order given the (grid slot,
-    qualifying place) cell, learned from the last ``recent_seasons`` seasons before the
-    cutoff; cells never seen fall back to the grid-slot median, then to the grid slot.
+    qualifying place) cell, learned from all races before the cutoff; a season counts
+    ``yearly`` times as much as the one after it.  A cell's median is shrunk towards its
+    grid slot's with ``shrink`` pseudo-entries; grid slots never seen predict themselves.
     Medians minimise absolute error, the measure the predictions are scored by.
     """
     feats = entry_features(results, races, qualifying)
     train, test = _split(feats, cutoff)
-    last = train.agg(F.max("race_year")).collect()[0][0]
-    train = train.where(F.col("race_year") > (last - recent_seasons)) if last is not None else train
-    med = "percentile_disc(0.5) WITHIN GROUP (ORDER BY positionOrder)"
+    train = train.withColumn("counts", _recency(train, yearly))
+    med = F.percentile("positionOrder", F.lit(0.5), F.col("counts"))
     cell = (train.groupBy("grid_adj", "quali_adj")
-            .agg(F.expr(med).cast("double").alias("cell_med"), F.count(F.lit(1)).alias("cell_n")))
-    by_grid = train.groupBy("grid_adj").agg(F.expr(med).cast("double").alias("grid_med"))
+            .agg(med.alias("cell_med"), (F.sum("counts") / RECENCY_UNIT).alias("cell_n")))
+    by_grid = train.groupBy("grid_adj").agg(med.alias("grid_med"))
     scored = (test.join(cell, ["grid_adj", "quali_adj"], "left").join(by_grid, "grid_adj", "left")
               .withColumn("predicted",
-                          F.coalesce(F.when(F.col("cell_n") >= 20, F.col("cell_med")),
+                          F.coalesce((F.col("cell_n") * F.col("cell_med") + shrink * F.col("grid_med"))
+                                     / (F.col("cell_n") + shrink),
                                      F.col("grid_med"), F.col("grid_adj").cast("double"))))
     return scored.select(F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
                          "predicted")
 
 
-def _previous_season_rates(feats: DataFrame, seasons: int = 5, prior: float = 10.0) -> DataFrame:
-    """Per result: not-classified rates over the ``seasons`` seasons before its own, overall,
-    for its team and for its driver; team and driver rates are shrunk towards the overall
-    rate with ``prior`` pseudo-entries.
+def _previous_season_rates(feats: DataFrame, yearly: float = 0.7, prior: float = 10.0) -> DataFrame:
+    """Per result: not-classified rates over all seasons before its own, overall, for its
+    team and for its driver; team and driver rates are shrunk towards the overall rate with
+    ``prior`` pseudo-entries.  A season counts ``yearly`` times as much as the one after it.
 
     Each rate is a running sum over a small per-season table (one row per season, per
     team-season or per driver-season), never over the results themselves.
     """
     dnf = F.col("position").isNull().cast("double")
-    span = Window.orderBy("race_year").rangeBetween(-seasons, -1)
-    overall = (feats.groupBy("race_year").agg(F.sum(dnf).alias("s_dnf"), F.count(F.lit(1)).alias("s_n"))
+    earlier = Window.unboundedPreceding
+    span = Window.orderBy("race_year").rangeBetween(earlier, -1)
+    # Weights grow with the year; a season's own factor is divided out of what came before it.
+    growth = F.pow(F.lit(1 / yearly), F.col("race_year") - 2000)
+    overall = (feats.groupBy("race_year").agg((F.sum(dnf) * growth).alias("s_dnf"), (F.count(F.lit(1)) * growth).alias("s_n"))
                .select("race_year", (F.sum("s_dnf").over(span) / F.sum("s_n").over(span)).alias("prev_rate")))
 
     def shrunk(key: str, name: str) -> DataFrame:
-        w = Window.partitionBy(key).orderBy("race_year").rangeBetween(-seasons, -1)
-        per = feats.groupBy("race_year", key).agg(F.sum(dnf).alias("k_dnf"), F.count(F.lit(1)).alias("k_n"))
-        return per.select("race_year", key, F.coalesce(F.sum("k_dnf").over(w), F.lit(0.0)).alias(f"{name}_dnf"),
-                          F.coalesce(F.sum("k_n").over(w), F.lit(0)).alias(f"{name}_n"))
+        w = Window.partitionBy(key).orderBy("race_year").rangeBetween(earlier, -1)
+        per = feats.groupBy("race_year", key).agg((F.sum(dnf) * growth).alias("k_dnf"), (F.count(F.lit(1)) * growth).alias("k_n"))
+        return per.select("race_year", key, F.coalesce(F.sum("k_dnf").over(w) / growth, F.lit(0.0)).alias(f"{name}_dnf"),
+                          F.coalesce(F.sum("k_n").over(w) / growth, F.lit(0.0)).alias(f"{name}_n"))
 
     out = (feats.join(overall, "race_year", "left")
            .join(shrunk("constructorId", "t"), ["race_year", "constructorId"], "left")
@@ -175,13 +190,14 @@ def lap_features(lap_times: DataFrame, races: DataFrame, results: DataFrame,
 
 
 def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, pit_stops: DataFrame,
-                   cutoff: str = LAPS_CUTOFF, recent_seasons: int = 5, shrink: float = 500.0) -> DataFrame:
+                   cutoff: str = LAPS_CUTOFF, yearly: float = 0.5, shrink: float = 500.0) -> DataFrame:
     """Predicted time of every lap of races on or after ``cutoff``.
 
-    An additive model: the circuit's median clean lap over its most recent training
-    seasons, plus the median extra time of a pit lap and of an opening lap, plus the team's
-    and the driver's shrunk mean offset from the circuit's clean lap in recent seasons.  Medians keep
-    pit and incident laps from dragging the estimates.
+    An additive model: the circuit's median clean lap, plus the median extra time of a pit
+    lap and of an opening lap, plus the team's and the driver's shrunk mean offset from the
+    circuit's clean lap.  All laps before the cutoff count, each season ``yearly`` times as
+    much as the one after it, since pace drifts between eras.  Medians keep pit and incident
+    laps from dragging the estimates.
     """
     # The feature table feeds three aggregates and the scoring: build it once.
     feats = lap_features(lap_times, races, results, pit_stops).checkpoint(eager=True)
@@ -190,29 +206,24 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, p
     def med(c):
         return F.percentile_approx(c, 0.5, 10000).cast("double")
 
+    train = train.withColumn("counts", _recency(train, yearly))
     is_clean = (F.col("pit") == 0) & (F.col("lap") > 1)
     clean = train.where(is_clean)
-    last = clean.groupBy("circuitId").agg(F.max("race_year").alias("last_year"))
-    base = (clean.join(last, "circuitId")
-            .where(F.col("race_year") > F.col("last_year") - recent_seasons)
-            .groupBy("circuitId").agg(med("milliseconds").alias("base")))
+    base = (clean.groupBy("circuitId")
+            .agg(F.percentile("milliseconds", F.lit(0.5), F.col("counts")).alias("base")))
     resid = train.join(base, "circuitId", "left").withColumn("res", F.col("milliseconds") - F.col("base"))
     # The global constants come from one pass over the training laps.
-    overall, pit_delta, lap1_delta, latest = resid.agg(
+    overall, pit_delta, lap1_delta = resid.agg(
         med(F.when(is_clean, F.col("milliseconds")).cast("double")),
         med(F.when(F.col("pit") == 1, F.col("res"))),
-        med(F.when((F.col("lap") == 1) & (F.col("pit") == 0), F.col("res"))),
-        F.max("race_year")).collect()[0]
-    pit_delta, lap1_delta, latest = pit_delta or 0.0, lap1_delta or 0.0, latest or 0
-    # Team and driver pace drifts between eras: offsets come from the most recent
-    # training seasons only, shrunk towards zero by ``shrink`` pseudo-laps.
-    clean_res = resid.where(is_clean & F.col("res").isNotNull()
-                            & (F.col("race_year") > F.lit(latest - recent_seasons)))
-    k = shrink
-    team = (clean_res.groupBy("constructorId")
-            .agg((F.sum("res") / (F.count(F.lit(1)) + k)).alias("team_off")))
-    drv = (clean_res.groupBy("driverId")
-           .agg((F.sum("res") / (F.count(F.lit(1)) + k)).alias("drv_off")))
+        med(F.when((F.col("lap") == 1) & (F.col("pit") == 0), F.col("res")))).collect()[0]
+    pit_delta, lap1_delta = pit_delta or 0.0, lap1_delta or 0.0
+    # Offsets are shrunk towards zero by ``shrink`` pseudo-laps.
+    clean_res = resid.where(is_clean & F.col("res").isNotNull())
+    weight = F.col("counts") / RECENCY_UNIT
+    offset = F.sum(F.col("res") * weight) / (F.sum(weight) + shrink)
+    team = clean_res.groupBy("constructorId").agg(offset.alias("team_off"))
+    drv = clean_res.groupBy("driverId").agg(offset.alias("drv_off"))
     scored = (test.join(base, "circuitId", "left").join(team, "constructorId", "left")
               .join(drv, "driverId", "left"))
     pred = (F.coalesce("base", F.lit(overall)) + F.col("pit") * F.lit(pit_delta)

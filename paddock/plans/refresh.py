@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from paddock.plans.curation import curate, curated_path, read_curated, refresh_c
 from paddock.plans.marts import presentation_path, refresh_presentation
 from paddock.sources.archives import archive_expand
 from paddock.sources.catalog import (external_partitioned_table, external_table, publish_table,
-                                     sync_partitions)
+                                     sync_partitions, table_location)
 from paddock.sources.files import replace_partitions
 
 
@@ -36,13 +38,18 @@ def publish_constructor_standings(spark: SparkSession, presentation_dir: str,
                          f"{dataset}.constructor_standings")
 
 
+def _plain(path: str) -> str:
+    """A path without the local scheme, for comparison."""
+    return re.sub("^file:/+", "/", path).rstrip("/")
+
+
 def register_races(spark: SparkSession, curated_dir: str, dataset: str) -> DataFrame:
     """``<dataset>.races`` over the curated races folder, partitions in sync."""
     name = f"{dataset}.races"
-    if spark.catalog.tableExists(name):
+    path = curated_path(curated_dir, specs.RACES)
+    if spark.catalog.tableExists(name) and _plain(table_location(spark, name)) == _plain(path):
         return sync_partitions(spark, name)
-    return external_partitioned_table(spark, name, curated_path(curated_dir, specs.RACES),
-                                      ["race_year"])
+    return external_partitioned_table(spark, name, path, ["race_year"])
 
 
 def register_race_results(spark: SparkSession, presentation_dir: str, dataset: str) -> DataFrame:
@@ -79,13 +86,36 @@ def refresh_results_partitions(spark: SparkSession, snapshot_dir: str, curated_d
     return read_curated(spark, curated_dir, specs.RESULTS)
 
 
+def publish_standings_outside(spark: SparkSession, presentation_dir: str, dataset: str, fmt: str,
+                              options: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """Replace ``<dataset>.driver_standings`` and ``<dataset>.constructor_standings`` through a connector.
+
+    ``fmt`` names the connector and ``options`` holds its options per standings name.
+    Returns both tables as the connector reads them back, under their ``table_name``.
+    """
+    read = {name: publish_table(spark, presentation_path(presentation_dir, name), f"{dataset}.{name}", fmt=fmt,
+                                options=(options or {}).get(name))
+            for name in ("driver_standings", "constructor_standings")}
+    drivers, teams = (df.withColumn("table_name", F.lit(name)) for name, df in read.items())
+    return drivers.unionByName(teams, allowMissingColumns=True).select(
+        "table_name", "race_year", "driver_name", "driver_nationality", "team", "total_points", "wins")
+
+
 def _landing_root(manifest: DataFrame, landing_dir: str, marker: str) -> str:
-    """The folder under ``landing_dir`` that holds the expanded landing files."""
+    """The folder under ``landing_dir`` that holds the expanded landing files.
+
+    All files that the curated zone is built from must be in this snapshot, side by side;
+    else an earlier week's file would be read in a missing one's place.
+    """
     found = (manifest.where(F.element_at(F.split("member", "/"), -1) == marker)
              .select("member").distinct().limit(2).collect())
     if len(found) != 1:
         raise FileNotFoundError(f"the snapshot must contain exactly one {marker}, found {len(found)}")
     sub = posixpath.dirname(found[0].member)
+    needed = {posixpath.join(sub, spec.landing_file) for spec in specs.CURATED_ZONE}
+    held = {row.member for row in manifest.where(F.col("member").isin(*needed)).select("member").distinct().collect()}
+    if needed - held:
+        raise FileNotFoundError(f"the snapshot lacks {sorted(needed - held)}")
     return f"{landing_dir.rstrip('/')}/{sub}" if sub else landing_dir
 
 

@@ -46,6 +46,7 @@ class TableSpec:
     drop: tuple[str, ...] = ()
     clean_nulls: bool = False        # turn the missing-value token into NULL in text columns
     partition_by: str | None = None
+    multi_line: bool = False         # text cells may hold line breaks; the file is then read whole
 
 
 # Declared landing schemas, in file column order.
@@ -81,7 +82,7 @@ SPRINT_RESULTS_SCHEMA = _schema(
     "time string, milliseconds int, fastestLap int, fastestLapTime string, statusId int")
 
 CIRCUITS = TableSpec(
-    name="circuits", landing_file="circuits.csv", schema=CIRCUITS_SCHEMA,
+    name="circuits", landing_file="circuits.csv", multi_line=True, schema=CIRCUITS_SCHEMA,
     renames={"circuitId": "circuit_id", "circuitRef": "circuit_ref", "lat": "latitude",
              "lng": "longitude", "alt": "altitde"},
     drop=("url",),
@@ -99,13 +100,13 @@ RACES = TableSpec(
     partition_by="race_year")
 
 CONSTRUCTORS = TableSpec(
-    name="constructors", landing_file="constructors.csv", schema=CONSTRUCTORS_SCHEMA,
+    name="constructors", landing_file="constructors.csv", multi_line=True, schema=CONSTRUCTORS_SCHEMA,
     renames={"constructorId": "constructor_id", "constructorRef": "constructo_ref"},
     drop=("url",),
     columns=("constructor_id", "constructo_ref", "name", "nationality"))
 
 DRIVERS = TableSpec(
-    name="drivers", landing_file="drivers.csv", schema=DRIVERS_SCHEMA,
+    name="drivers", landing_file="drivers.csv", multi_line=True, schema=DRIVERS_SCHEMA,
     renames={"driverId": "driver_id", "driverRef": "driver_ref"},
     derived={"name": lambda: concat_columns("forename", "surname")},
     drop=("forename", "surname", "url"),

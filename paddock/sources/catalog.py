@@ -8,6 +8,7 @@ session is configured with.  Writes to an outside warehouse go through ``format`
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +30,41 @@ def warehouse_overwrite(df: DataFrame, table: str, fmt: str | None = None,
                         options: Mapping[str, str] | None = None) -> DataFrame:
     """Replace a named table's contents with ``df``; returns the table as now stored.
 
-    With ``fmt`` the rows go to an outside connector (``df.write.format(fmt)``) with the
-    given options; otherwise the session catalog keeps a managed table.
+    With ``fmt`` the rows go to an outside connector (``df.write.format(fmt)``), which gets
+    the table's name as option ``table``, ``direct`` as ``writeMethod`` and the given
+    options, which win where they clash.  Otherwise the session catalog keeps a managed
+    table: the rows are stored under a name of their own, which then takes the table's
+    place, so a write that fails leaves the table as it was.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
     if fmt:
-        writer.format(fmt).options(**dict(options or {})).save()
-        return df.sparkSession.read.format(fmt).options(**dict(options or {})).load()
+        settings = {"table": table, "writeMethod": "direct", **dict(options or {})}
+        df.write.mode("overwrite").format(fmt).options(**settings).save()
+        return spark.read.format(fmt).options(**settings).load()
     if "." in table:
-        ensure_dataset(df.sparkSession, table.rsplit(".", 1)[0])
-    writer.options(**dict(options or {})).saveAsTable(table)
-    return df.sparkSession.table(table)
+        ensure_dataset(spark, table.rsplit(".", 1)[0])
+    new = f"{table}_{uuid.uuid4().hex[:12]}"
+    try:
+        df.write.options(**dict(options or {})).saveAsTable(new)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(new)}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    spark.sql(f"ALTER TABLE {_quote(new)} RENAME TO {_quote(table)}")
+    return spark.table(table)
 
 
-def publish_table(spark: SparkSession, source_path: str, table: str,
-                  schema: StructType | None = None) -> DataFrame:
-    """Copy a Parquet folder unchanged into a managed table, replacing its contents."""
+def publish_table(spark: SparkSession, source_path: str, table: str, schema: StructType | None = None,
+                  fmt: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Copy a Parquet folder unchanged into a managed or outside table, replacing its contents."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return warehouse_overwrite(reader.parquet(source_path), table)
+    return warehouse_overwrite(reader.parquet(source_path), table, fmt, options)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Where a catalog table's files lie."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else ""
 
 
 def external_table(spark: SparkSession, table: str, path: str) -> DataFrame:

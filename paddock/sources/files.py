@@ -18,12 +18,13 @@ def csv_typed_scan(spark: SparkSession, path: str, schema: StructType,
 
     Header names are ignored, cells that do not parse as their declared type become NULL,
     short rows are padded with NULL and extra cells are cut; the row is always kept
-    (``PERMISSIVE`` mode).  Extra reader options pass straight through.  The path is
+    (``PERMISSIVE`` mode).  A doubled quote inside a quoted cell is one quote.  Extra reader options pass straight through.  The path is
     listed when the DataFrame is created, so a missing file fails here, before any write.
     """
     reader = (spark.read.schema(schema)
               .option("header", "true")
               .option("mode", "PERMISSIVE")
+              .option("escape", '"')
               .option("enforceSchema", "true"))
     if options:
         reader = reader.options(**dict(options))

@@ -146,3 +146,11 @@ def test_two_refreshes_with_a_fixed_clock_give_equal_tables(spark, tmp_dir):
         tables.append({spec.name: sorted(map(tuple, curation.read_curated(spark, out, spec).collect()), key=repr)
                        for spec in specs.CURATED_ZONE})
     assert tables[0] == tables[1]
+
+
+def test_quotes_line_breaks_and_padding_stay(spark, tmp_dir):
+    with open(os.path.join(tmp_dir, "circuits.csv"), "w", newline="") as out:
+        out.write('circuitId,circuitRef,name,location,country,lat,lng,alt,url\n'
+                  '1,ring,"The ""Old"" Ring, North"," Two\nLines ",X,1.5,2.5,7,u\n')
+    row = curation.scan_landing(spark, tmp_dir, specs.CIRCUITS).collect()[0]
+    assert (row.name, row.location, row.alt) == ('The "Old" Ring, North', " Two\nLines ", 7)

@@ -2,8 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import (combine_timestamp, concat_columns, rename_columns,
-                                       sentinel_to_null)
+from paddock.functions.columns import (combine_timestamp, concat_columns, conditional_value, rename_columns,
+                                       select_alias, sentinel_to_null)
 from paddock.functions.parsing import (decimal_or_null, decimal_or_zero, is_strict_decimal,
                                        is_strict_int32, lap_time_ms, strict_date)
 
@@ -84,3 +84,19 @@ def test_decimal_points(spark):
     df = spark.createDataFrame([("25",), ("4.5",), ("\\N",), (None,)], "t string")
     got = [(r[0], r[1]) for r in df.select(decimal_or_null("t"), decimal_or_zero("t")).collect()]
     assert got == [(25.0, 25.0), (4.5, 4.5), (None, 0.0), (None, 0.0)]
+
+
+def test_numbers_and_lap_times_are_read_strictly(spark):
+    texts = ["25", "4.5", "-3", "NaN", "25d", "25\n", "1e3", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(decimal_or_zero("t"), is_strict_int32("t")).collect()]
+    assert got == [(25.0, True), (4.5, False), (-3.0, True), *[(0.0, False)] * 6]
+    laps = spark.createDataFrame([("1:23.456",), ("99999:00.000",), ("1:23.456\n",), ("9" * 40 + ":00.000",)], "t string")
+    assert [r[0] for r in laps.select(lap_time_ms("t")).collect()] == [83456, None, None, None]
+
+
+def test_select_alias_and_conditional_value(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (2, 3, "b"), (3, None, "c")], "id int, position int, name string")
+    assert select_alias(df, [("id", "key"), ("name", "name")]).columns == ["key", "name"]
+    value = conditional_value(F.col("position") == 1, F.lit("win"), F.lit("other"))
+    assert [r[0] for r in df.orderBy("id").select(value).collect()] == ["win", "other", "other"]

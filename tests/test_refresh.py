@@ -70,3 +70,47 @@ def test_full_refresh_rerun_gives_the_same_tables(spark, tmp_dir):
         snapshots.append({name: sorted(map(tuple, spark.table(f"rerun.{name}").collect()), key=repr)
                           for name in ("driver_standings", "constructor_standings", "races", "races_results")})
     assert snapshots[0] == snapshots[1]
+
+
+def test_a_missing_file_fails_in_the_same_lake(spark, tmp_dir):
+    lake, folders = os.path.join(tmp_dir, "lake"), []
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS weekly LOCATION '{tmp_dir}/wh'")
+    for week, files in enumerate(({**FILES, **EXTRA}, {k: v for k, v in {**FILES, **EXTRA}.items() if k != "drivers.csv"})):
+        folders.append(os.path.join(tmp_dir, f"in{week}"))
+        os.makedirs(folders[-1])
+        _archive(os.path.join(folders[-1], "week.zip"), files)
+    refresh.full_refresh(spark, os.path.join(folders[0], "*.zip"), lake, "weekly", as_of=STAMP)
+    with pytest.raises(FileNotFoundError):
+        refresh.full_refresh(spark, os.path.join(folders[1], "*.zip"), lake, "weekly", as_of=STAMP)
+    assert spark.table("weekly.driver_standings").count() == 3
+    # A refresh into another lake moves the names there.
+    moved = os.path.join(tmp_dir, "moved")
+    refresh.full_refresh(spark, os.path.join(folders[0], "*.zip"), moved, "weekly", as_of=STAMP)
+    from paddock.sources.catalog import table_location
+    assert "/moved/" in table_location(spark, "weekly.races")
+
+
+def test_a_failing_publish_keeps_the_table(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from paddock.sources.catalog import warehouse_overwrite
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS keeps LOCATION '{tmp_dir}/wh'")
+    warehouse_overwrite(spark.range(3), "keeps.t")
+    with pytest.raises(Exception):
+        warehouse_overwrite(spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), "keeps.t")
+    assert spark.table("keeps.t").count() == 3
+    assert warehouse_overwrite(spark.range(4), "keeps.t").count() == 4
+
+
+def test_standings_go_through_a_named_connector(spark, tmp_dir):
+    from paddock.plans.marts import presentation_path
+    shown = os.path.join(tmp_dir, "shown")
+    spark.createDataFrame([(2020, "A", "X", "T", 5, 1)], "race_year int, driver_name string, driver_nationality string, "
+                          "team string, total_points long, wins long").write.parquet(presentation_path(shown, "driver_standings"))
+    spark.createDataFrame([(2020, "T", 5, 1)], "race_year int, team string, total_points long, wins long").write.parquet(
+        presentation_path(shown, "constructor_standings"))
+    options = {n: {"path": os.path.join(tmp_dir, "outside", n)} for n in ("driver_standings", "constructor_standings")}
+    for _ in range(2):
+        rows = refresh.publish_standings_outside(spark, shown, "racing", "parquet", options).collect()
+    assert sorted(map(tuple, rows)) == [("constructor_standings", 2020, None, None, "T", 5, 1),
+                                        ("driver_standings", 2020, "A", "X", "T", 5, 1)]
