@@ -46,8 +46,9 @@ def telling_words(docs: DataFrame, examples: DataFrame, most: int, least_texts:
     words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))
     runs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(1))),
                        lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
-    texts = written(docs.where("text IS NOT NULL").join(F.broadcast(examples), "doc_id")
-                    .select("toxic", words.alias("words")).where(F.size("words") > 0)
+    # The examples' texts are stored first: else words would be split for all documents.
+    own = written(docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id"), "example-texts")
+    texts = written(own.select("toxic", words.alias("words")).where(F.size("words") > 0)
                     .withColumn("smallest", F.array_min(runs)).dropDuplicates(["smallest"]), "example-words")
     sizes = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
