@@ -159,7 +159,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, width: int = 3, block_r
         _sketch(percent, width),
         "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), "sketches")
     equal = ["n_shingles", "print_a", "print_b"]
-    firsts = sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
+    # Stored first, so that the join can split a set that very many documents share.
+    firsts = written(sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     copies = written(sketches.drop("keys").join(firsts, equal, "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
 
