@@ -2,9 +2,10 @@
 
 Every set is held as a bit sketch in which each shingle flips one bit, so two sketches differ
 in at most as many places as the sets do.  Linked sets differ in so few shingles that, cut
-into a few more parts than that, their sketches must agree in a whole part.  Joining equal
-parts within a band of set sizes finds every possible link; sets that meet are then compared
-exactly, in blocks of bounded size.
+into more parts than that, their sketches must agree in several whole parts.  Each set can
+therefore do without its most frequent parts, which hold what many texts share.  Joining
+equal parts within a band of set sizes finds every possible link; sets that meet are then
+compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -60,50 +61,71 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield joined(words[first:last], last - first) if last > first else words[:0]
 
 
-def part_keys(shingles: np.ndarray, percent: int, tops: list[int]) -> list[np.ndarray]:
-    """Join keys of one set: a hash of each sketch part, for every band a partner may be in.
+def part_keys(shingles: np.ndarray, percent: int, tops: list[int]) -> list[tuple[int, int, np.ndarray]]:
+    """(band, spare, join keys) of one set, for every band that a partner may be in.
 
-    A pair belongs to the band of its larger set.  Parts without any shingle say nothing, so
-    there are some parts to spare, and only a set with more empty parts than that emits
-    them: of two linked sets, either both do or they agree in a part that isn't empty.
+    A pair belongs to the band of its larger set.  There are ``extra`` more sketch parts than
+    two linked sets can differ in, so those sets agree in that many parts.  Put any common
+    order on the parts: the first one they agree in is followed by ``extra - 1`` others in
+    both sets, so each set may leave out its last ``extra - 1``.  Empty parts come last in
+    that order and are left out here; ``spare`` says how many more keys may go.
     """
-    size, keys = len(shingles), []
+    size, found = len(shingles), []
     low, high = np.searchsorted(tops, [size, size * 100 // percent])
     for band in range(max(1, int(low)), int(high) + 1):
         most = allowed_difference(2 * tops[band], percent)
-        spare = 1 + most // 16
-        parts = most + 1 + spare
+        extra = 1 + most // 2
+        parts = most + extra
         slots = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         firsts = np.flatnonzero(np.concatenate([[True], slots[1:] != slots[:-1]]))
         bits, used = np.bitwise_xor.reduceat(shingles, firsts), slots[firsts]
-        if parts - len(firsts) > spare:
-            full = np.zeros(parts, np.uint64)
-            full[used.astype(np.int64)] = bits
-            bits, used = full, np.arange(parts, dtype=np.uint64)
-        keys.append(scramble(bits ^ scramble(used + np.uint64(band << 32))))
-    return keys
+        spare = extra - 1 - (parts - len(firsts))
+        if spare < 0:
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), used)[:-spare]
+            bits, used = np.concatenate([bits, np.zeros(len(empty), np.uint64)]), np.concatenate([used, empty])
+        found.append((band, max(0, spare), scramble(bits ^ scramble(used + np.uint64(band << 32)))))
+    return found
 
 
 def _sketch(percent: int, width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tops = size_bands(percent)
         for batch in batches:
-            sizes, prints, keys, counts = [], [], [], [0]
+            sizes, prints, bands, counts = [], [], [], [0]
             for shingles in shingle_sets(batch["text"], width):
-                own = part_keys(shingles, percent, tops) if len(shingles) else []
-                keys += own
-                counts.append(counts[-1] + sum(map(len, own)))
+                bands += part_keys(shingles, percent, tops) if len(shingles) else []
+                counts.append(len(bands))
                 sizes.append(len(shingles))
                 prints.append((np.bitwise_xor.reduce(shingles), scramble(shingles ^ np.uint64(width)).sum()))
             prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
-            flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+            keys = pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *(len(keys) for _, _, keys in bands)]), pa.int32()),
+                pa.array(np.concatenate([np.zeros(0, np.uint64), *(keys for _, _, keys in bands)]).view(np.int64)))
+            parts = pa.StructArray.from_arrays(
+                [pa.array([band for band, _, _ in bands], pa.int32()), pa.array([spare for _, spare, _ in bands], pa.int32()), keys],
+                names=["band", "spare", "keys"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints[:, 0].copy()), pa.array(prints[:, 1].copy()),
-                 pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(flat))],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "keys"])
+                 pa.ListArray.from_arrays(pa.array(counts, pa.int32()), parts)],
+                names=["doc_id", "n_shingles", "print_a", "print_b", "parts"])
     return sketch
 
 
+def telling_keys(sketches: DataFrame) -> DataFrame:
+    """(doc_id, key) for the keys by which sets can meet, without each set's most frequent spare ones.
+
+    Keys that one row alone has lead nowhere.  The others are ordered by how many rows have
+    them, so what goes is what many texts share: common passages and notices.
+    """
+    keys = sketches.select("doc_id", F.inline("parts")).select("doc_id", "band", "spare", F.explode("keys").alias("key"))
+    shared = written(keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-keys")
+    own = (keys.join(shared, "key").groupBy("doc_id", "band")
+           .agg(F.min("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys")))
+    return (own.where(F.size("keys") > F.col("spare"))
+            .select("doc_id", F.explode(F.slice("keys", F.lit(1), F.size("keys") - F.col("spare"))).alias("kept"))
+            .select("doc_id", "kept.key"))
+
+
 def _hashed(width: int):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,16 +179,17 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, width: int = 3, block_r
     docs = docs.select("doc_id", "text")
     sketches = written(docs.mapInArrow(
         _sketch(percent, width),
-        "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"), "sketches")
+        "doc_id long, n_shingles long, print_a long, print_b long, "
+        "parts array<struct<band: int, spare: int, keys: array<long>>>"), "sketches")
     equal = ["n_shingles", "print_a", "print_b"]
     # Stored first, so that the join can split a set that very many documents share.
     firsts = written(sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    copies = written(sketches.drop("keys").join(firsts, equal, "left")
+    copies = written(sketches.drop("parts").join(firsts, equal, "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
 
-    keys = sketches.select("doc_id", F.explode("keys").alias("key"))
+    keys = written(telling_keys(sketches), "telling-keys")
     shared = written(keys.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
-                     .where("other_id < last_id").select("key", "other_id"), "shared-keys")
+                     .where("other_id < last_id").select("key", "other_id"), "meetings")
     met = linked_components(keys.join(shared, "key").where("doc_id != other_id").select("doc_id", "other_id"),
                             "doc_id", "other_id")
     distinct = (copies.where("doc_id = first_id").select("doc_id", "n_shingles").distinct()
