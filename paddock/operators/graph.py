@@ -77,15 +77,14 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node named in ``links`` with the smallest node it can reach.
 
     Each round first attaches every node's larger neighbours to its smallest one, then
-    every node's smaller neighbours to the smallest of them, until a round changes
-    nothing; every component is then a star around its smallest node.  The number of links
+    every node's smaller neighbours to the smallest of them, until every component is a
+    star around its smallest node; links that come as such stars need no round.  The number of links
     never grows, and rounds grow with the logarithm of the longest chain.  Links with a
     NULL end are ignored.  Returns (node, component).
     """
     edges = written(links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
                     .where((F.col(left) != F.col(right))).distinct(), "links")
-    state = _fingerprint(edges)
-    while state[0]:
+    while not _only_stars(edges):
         near = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
             edges.select(F.col("low").alias("node"), F.col("high").alias("other")))
         # Smallest neighbours are stored before they are joined back: the join can then split
@@ -101,16 +100,16 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
                            .alias("link"))
                    .select("link.*").where("high != low").distinct())
         edges = written(lowered, "links")
-        previous, state = state, _fingerprint(edges)
-        if state == previous:
-            break
     return (edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
             .unionByName(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()))
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).collect()[0]
-    return row[0], row[1]
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour and no larger one, or larger ones only."""
+    ends = (edges.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("smaller")),
+                                           F.struct(F.col("low").alias("node"), F.lit(0).alias("smaller")))).alias("end"))
+            .select("end.*").groupBy("node").agg(F.sum("smaller").alias("smaller"), F.count("*").alias("links")))
+    return ends.agg(F.count_if(F.expr("smaller > 0 AND links > 1"))).collect()[0][0] == 0
 
 
 def connected_components(membership: DataFrame, node: str, group_cols: list[str],
