@@ -138,7 +138,7 @@ def _hashed(width: int):
 
 def _compare(percent: int):
     def compare(block: pa.Table) -> pa.Table:
-        """Links that join the block's sets into their components; no link between joined sets."""
+        """Links from every joined set to the smallest doc_id of its component in this block."""
         ids = block["doc_id"].to_numpy()
         lists = block["shingles"].combine_chunks()
         edges, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
@@ -149,7 +149,7 @@ def _compare(percent: int):
         for row, own in zip(sketches, sets):
             odd = np.bincount((own >> np.uint64(64 - depth)).astype(np.int64), minlength=1 << depth) & 1
             row[:] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
-        label, links = np.arange(len(sets)), []
+        label = np.arange(len(sets))
         for i in range(1, len(sets)):
             apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(1, dtype=np.int64)
             near = np.flatnonzero(apart * (100 + percent) <= (sizes[:i] + sizes[i]) * (100 - percent))
@@ -158,10 +158,11 @@ def _compare(percent: int):
                 j, near = near[0], near[1:]
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                    links.append((ids[i], ids[j]))
                     label[label == label[j]] = label[i]
-        left, right = zip(*links) if links else ((), ())
-        return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+        least = np.full(len(sets), np.iinfo(np.int64).max)
+        np.minimum.at(least, label, ids)
+        joined = ids != least[label]
+        return pa.table({"left": ids[joined], "right": least[label][joined]})
     return compare
 
 
