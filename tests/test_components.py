@@ -2,6 +2,7 @@
 
 import random
 
+from paddock.operators import graph
 from paddock.operators.graph import linked_components
 
 
@@ -24,3 +25,21 @@ def test_hub_repeated_links_and_nulls(spark):
 
 def test_no_links(spark):
     assert _labels(spark, []) == {}
+
+
+def test_random_links_match_a_plain_search(spark):
+    rng = random.Random(11)
+    links = [(rng.randrange(600), rng.randrange(600)) for _ in range(330)]
+    root = {node: node for link in links for node in link if link[0] != link[1]}
+    for _ in links:
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    assert _labels(spark, links) == root
+
+
+def test_links_that_are_stars_are_stored_once(spark, monkeypatch):
+    stored, plain = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda df, label: stored.append(label) or plain(df, label))
+    assert _labels(spark, [(9, 1), (1, 8), (5, 4)]) == {9: 1, 8: 1, 1: 1, 5: 4, 4: 4}
+    assert len(stored) == 1
