@@ -54,7 +54,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without passages of three lines or more that stand earlier in the corpus."""
+    """All documents without passages of three lines or sentences or more that stand earlier in the corpus."""
     return without_repeated_lines(_documents(spark, root))
 
 

@@ -197,6 +197,15 @@ def test_repeated_passages_go_once(spark):
     assert got == {0: (texts[0], 0), 1: ("c\nd", 5), 2: ("x\nx\nx", 3), 3: (None, 0), 4: ("p1\np2", 0)}
 
 
+def test_repeated_sentences_go_from_inside_lines(spark):
+    one, two, three = (f"The {word} sentence of this passage is here." for word in ("first", "second", "third"))
+    texts = [f"Some words that only open this text. {one} {two} {three}\nEnd", f"Here is quite another opening line. {one}  {two} {three} And this is how it ends.",
+             f"A heading\n{one}\n{two} {three} More words follow.", f"{one} {two}", "By J. R. R. Tolkien", "Of J. R. R. Tolkien", f"{one} {two} {three}"]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in repeated_lines.without_repeated_lines(docs_of(spark, texts)).collect()}
+    assert got == {0: (texts[0], 2, 0), 1: ("Here is quite another opening line. And this is how it ends.", 1, 0),
+                   2: ("A heading\nMore words follow.", 3, 1), 3: (texts[3], 1, 0), 4: (texts[4], 1, 0), 5: (texts[5], 1, 0), 6: ("", 1, 1)}
+
+
 def test_licence_notices(spark):
     texts = ["Released UNDER the MIT-License. under the mit license", "under the old mit license", None,
              "Licensed under the Apache License, Version 2.0. CC BY NC", "GNU General Public License, version 3"]
