@@ -159,7 +159,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name in KINDS:
                 spans = [(*span, False) for span in shown[name]]
                 for start, end in hidden.get(name, []):
-                    if all(end <= a or b <= start for a, b in shown[name]):
+                    if not any(a <= start and end <= b for a, b in shown[name]):
                         spans.append((start, end, True))
                 own += [{"kind": name, "start": a, "end": b, "disguised": d} for a, b, d in sorted(spans)]
             found.append(own)
@@ -172,8 +172,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Offsets are code points, end exclusive.  Plain spans come from the text as it is.  Then
     look-alike letters, digits of other scripts, spelled digits and "at"/"dot" disguises are
     undone while every character keeps its source positions; what shows up only then is
-    marked ``disguised`` and covers the disguised characters.  A NULL text has no spans; one
-    row comes back per input row, and other columns are ignored.
+    marked ``disguised`` and covers the disguised characters.  Where only a part of an
+    identifier is disguised, the rest may also match as plain text; then both spans are listed,
+    and they overlap.  A NULL text has no spans; one row comes back per input row, and other
+    columns are ignored.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _find, "doc_id long, spans array<struct<kind: string, start: long, end: long, disguised: boolean>>")

@@ -221,6 +221,8 @@ def test_personal_data_plain_and_disguised(spark):
         "write to jane [at] mail (dot) example dot com now": [("email", "jane [at] mail (dot) example dot com", True)],
         "call plus four four two zero seven nine four six zero": [("phone", "plus four four two zero seven nine four six zero", True)],
         "pаul@examplе.org": [("email", "pаul@examplе.org", True)],
+        "bob@example.c\u043em": [("email", "bob@example.c", False), ("email", "bob@example.c\u043em", True)],
+        "+44 20 7946 095\uff18": [("phone", "+44 20 7946 095", False), ("phone", "+44 20 7946 095\uff18", True)],
         "meet me at example.com, one two three": [],
         "4" * 5000: [],
     }
