@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as their source's share asks for, in training order."""
-    return mixed_documents(docs, mixing_plan(docs))
+    """Whole documents, as often as their source's share asks for, in training order."""
+    return mixed_documents(docs, mixing_plan(docs, cut=False))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

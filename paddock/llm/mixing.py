@@ -40,13 +40,14 @@ def _progress(share: Column, tilt: Column) -> Column:
 
 
 def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2,
-                tilts: tuple[float, ...] = (0.5, 0.0, -0.5), blocks: int = 1024) -> DataFrame:
+                tilts: tuple[float, ...] = (0.5, 0.0, -0.5), blocks: int = 1024, cut: bool = True) -> DataFrame:
     """One row per document: (doc_id, size, source_size, target, taken, first_position, readings).
 
     ``size`` counts words (runs without white space; none in a NULL text).  A source's
     documents lie on a line in a fixed shuffled order, and the mix reads that line from its
     start, again from the start after its end, until the source's target is met; the last
-    document may be read in part.  ``taken`` counts the words read, repeats included.
+    document may be read in part.  Without ``cut`` that document is read whole or not at all,
+    whichever comes nearer to the target.  ``taken`` counts the words read, repeats included.
 
     Each source's weight changes evenly over training, by the tilt for its turn; inverting
     the source's cumulative demand turns a place on its line into a training position from 0
@@ -72,8 +73,10 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
 
     def reading(k: int) -> Column:
         start = F.col("start") + k * F.col("source_size")
+        room = whole - start
+        words = F.least(F.col("size"), room) if cut else F.when(F.col("size") <= 2 * room, F.col("size")).otherwise(0)
         return F.struct(_progress(start / F.col("target"), F.col("tilt")).alias("position"),
-                        F.least(F.col("size"), whole - start).alias("words"))
+                        words.alias("words"))
 
     return (sizes.withColumn("inner", F.coalesce(F.sum("size").over(before), F.lit(0))).alias("d")
             .join(placed.alias("p"), F.expr("d.source <=> p.source AND d.block = p.block"))

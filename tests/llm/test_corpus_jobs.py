@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import (exact_copies, language, licences, mixing, near_copies, packing, personal_data, quality,
                          repeated_lines, toxicity)
 
@@ -161,6 +162,20 @@ def test_mixture_meets_its_targets(spark):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_pipeline_mixes_whole_documents(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, rng.randrange(20, 80)).replace(" ", "\n", 5), "en", "abcde"[i % 5], 0, 0) for i in range(200)]
+    docs, texts = spark.createDataFrame(rows, SCHEMA), {row[0]: row[1] for row in rows}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert mixed and all(r.text == texts[r.doc_id] for r in mixed)
+    taken, targets = Counter(), {}
+    for r in mixed:
+        taken[r.source] += len(r.text.split())
+    for r in mixing.mixing_plan(docs).collect():
+        targets[rows[r.doc_id][3]] = r.target
+    assert all(abs(taken[s] - target) <= 41 for s, target in targets.items())
+
+
 def test_packed_tokens_equal_the_tokenizer_and_fill_sequences(spark, odd_texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
