@@ -14,6 +14,7 @@ from paddock.llm.packing import packed_pieces
 from paddock.llm.personal_data import KINDS, personal_data
 from paddock.llm.quality import quality_verdicts
 from paddock.llm.repeated_lines import without_repeated_lines
+from paddock.llm.shared_passages import without_shared_passages
 from paddock.llm.toxicity import toxicity_scores
 
 
@@ -96,3 +97,10 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = _documents(spark, root), _fold(3) == 1
     return (predicted_languages(docs, fit_language_model(docs.where(~held_out)))
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def texts_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the runs of 35 words that stand elsewhere too; what is left, as a digest of its words."""
+    left = without_shared_passages(_documents(spark, root), width=35)
+    words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -64,11 +64,12 @@ def text_chunks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np
 
 
 class WordReader:
-    """Finds and hashes the words of text chunks; letters A-Z count as a-z."""
+    """Finds and hashes the words of text chunks; letters A-Z count as a-z unless ``exact``."""
 
-    def __init__(self, word_bytes: np.ndarray):
+    def __init__(self, word_bytes: np.ndarray, exact: bool = False):
         lower = np.arange(256, dtype=np.uint8)
-        lower[0x41:0x5B] += 0x20
+        if not exact:
+            lower[0x41:0x5B] += 0x20
         self.inside = word_bytes[lower]
         self.values = scramble(lower.astype(np.uint64) + np.uint64(1))
         self.up = self.down = np.ones(1, np.uint64)
