@@ -42,40 +42,52 @@ def first_smallest(values: np.ndarray, span: int) -> np.ndarray:
     return place
 
 
-def stretches(texts: pa.Array, width: int, single: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
-    """(row, first word, windows, anchor, content) of all stretches of windows, as arrays per text chunk.
+class Stretches:
+    """The stretches of windows in one chunk of texts: row, first word, number of windows, anchor and content.
 
-    Words count from 0 in their text.  ``content`` is a hash of all words of a stretch; with
-    ``single`` every window is a stretch of its own.
+    Words count from 0 in the chunk.  ``contents`` are hashes of all words of a stretch.
     """
-    reader = WordReader(SOLID, exact=True)
-    for first_row, data, offsets in text_chunks(texts):
-        starts, ends, rows = reader.spans(data, offsets)
+
+    def __init__(self, reader: WordReader, data: np.ndarray, offsets: np.ndarray, width: int):
+        starts, ends, self.rows = reader.spans(data, offsets)
+        self.width, self.down = width, reader.down
+        self.first = self.counts = np.zeros(0, np.int64)
+        self.anchors = np.zeros(0, np.uint64)
         if len(starts) < width:
-            continue
+            return
         words = reader.hashes(data, starts, ends)
+        self.down = reader.down
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * reader.up[:len(words)], out=self.sums[1:])
         grams = np.full(len(words) - GRAM + 1, GRAM, np.uint64)
         for k in range(GRAM):
             grams = scramble(grams + words[k:k + len(grams)])
         anchors = first_smallest(grams, width - GRAM + 1)
         inside = np.zeros(len(words) + 1, np.int8)
-        long = np.flatnonzero(np.diff(rows) >= width)
-        inside[rows[long]], inside[rows[long + 1] - width + 1] = 1, -1
+        long = np.flatnonzero(np.diff(self.rows) >= width)
+        inside[self.rows[long]], inside[self.rows[long + 1] - width + 1] = 1, -1
         windows = np.flatnonzero(np.cumsum(inside[:len(anchors)]))
-        if not len(windows):
-            continue
         anchors = anchors[windows]
-        edges = np.ones(len(windows), bool)
-        if not single:
-            edges[1:] = anchors[1:] != anchors[:-1]
-        edges = np.flatnonzero(edges)
-        counts = np.diff(np.append(edges, len(windows)))
-        begins = windows[edges]
-        sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words * reader.up[:len(words)], out=sums[1:])
-        content = (sums[begins + counts + width - 1] - sums[begins]) * reader.down[begins] + scramble(counts.astype(np.uint64))
-        row = np.searchsorted(rows, begins, "right") - 1
-        yield first_row + row, begins - rows[row], counts, grams[anchors[edges]], content
+        edges = np.flatnonzero(np.diff(anchors, prepend=-1))
+        self.first, self.counts = windows[edges], np.diff(np.append(edges, len(windows)))
+        self.anchors = grams[anchors[edges]]
+
+    def contents(self, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        if not len(first):
+            return np.zeros(0, np.uint64)
+        return (self.sums[first + counts + self.width - 1] - self.sums[first]) * self.down[first] + scramble(counts.astype(np.uint64))
+
+    def places(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each word and its number in that row."""
+        row = np.searchsorted(self.rows, first, "right") - 1
+        return row, first - self.rows[row]
+
+
+def stretches(texts: pa.Array, width: int) -> Iterator[tuple[int, Stretches]]:
+    """(first row, stretches) for each chunk of a text column."""
+    reader = WordReader(SOLID, exact=True)
+    for first_row, data, offsets in text_chunks(texts):
+        yield first_row, Stretches(reader, data, offsets, width)
 
 
 def cells(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +96,7 @@ def cells(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (anchors >> shift).astype(np.int64), (scramble(anchors) >> shift).astype(np.int64) + (1 << bits)
 
 
-def _partition_sketch(width: int, bits: int, held: int = 1 << 22):
+def _partition_sketch(width: int, bits: int, held: int = 1 << 21):
     """Counters of a partition's anchors; those at zero are left out."""
     def flushed(parts: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(parts), return_counts=True)
@@ -93,9 +105,9 @@ def _partition_sketch(width: int, bits: int, held: int = 1 << 22):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            for _, _, _, anchors, _ in stretches(batch["text"], width):
-                parts += cells(anchors, bits)
-                size += 2 * len(anchors)
+            for _, found in stretches(batch["text"], width):
+                parts += cells(found.anchors, bits)
+                size += 2 * len(found.anchors)
                 if size >= held:
                     yield flushed(parts)
                     parts, size = [], 0
@@ -104,12 +116,12 @@ def _partition_sketch(width: int, bits: int, held: int = 1 << 22):
     return sketch
 
 
-def _anchor_cells(bits: int):
-    """Both counters of each anchor, with its count."""
+def _column_cells(column: str, bits: int):
+    """Both counters of each hash in a column, as if it had two places."""
     def counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.concatenate(cells(batch["anchor"].to_numpy().view(np.uint64), bits))
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.tile(batch["n"].to_numpy(), 2))], names=["cell", "n"])
+            found = np.concatenate(cells(batch[column].to_numpy().view(np.uint64), bits))
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), 2))], names=["cell", "n"])
     return counters
 
 
@@ -126,18 +138,59 @@ def repeated_cells(counters: DataFrame, bits: int) -> Broadcast:
     return counters.sparkSession.sparkContext.broadcast(merged)
 
 
-def _places(width: int, bits: int, seen: Broadcast, single: bool):
-    """Stretches whose anchors have both counters above one."""
+def marked(marks: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Whether both counters of each hash are set; never wrong where they should be."""
+    a, b = cells(hashes, bits)
+    return ((marks[a >> 3] >> (a & 7)) & (marks[b >> 3] >> (b & 7)) & 1).astype(bool)
+
+
+PLACES = "doc_id long, print long, first long, windows long, anchor long, content long, n long"
+
+
+def _placed(batch: pa.RecordBatch, first_row: int, found: Stretches, first: np.ndarray, counts: np.ndarray,
+            anchors: np.ndarray) -> pa.RecordBatch:
+    row, word = found.places(first)
+    own = [batch[name].take(pa.array(first_row + row)) for name in ("doc_id", "print")]
+    hashes = [anchors.view(np.int64), found.contents(first, counts).view(np.int64)]
+    return pa.RecordBatch.from_arrays([*own, *map(pa.array, [word, counts, *hashes, np.ones_like(word)])],
+                                      names=["doc_id", "print", "first", "windows", "anchor", "content", "n"])
+
+
+def _whole_places(width: int, bits: int, repeated: Broadcast):
+    """Stretches whose anchors have more than one place by the sketch."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first_row, found in stretches(batch["text"], width):
+                kept = np.flatnonzero(marked(repeated.value, found.anchors, bits))
+                yield _placed(batch, first_row, found, found.first[kept], found.counts[kept], found.anchors[kept])
+    return places
+
+
+def _single_places(width: int, bits: int, mixed: Broadcast, alone: Broadcast):
+    """The windows of stretches whose anchors have different contents.
+
+    A stretch whose content stands elsewhere too is decided.  Its windows only serve to find
+    equal ones, so they have no place, count twice and are given once per task.
+    """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = seen.value
+        given = set()
         for batch in batches:
-            for rows, first, counts, anchors, content in stretches(batch["text"], width, single):
-                a, b = cells(anchors, bits)
-                kept = np.flatnonzero((marks[a >> 3] >> (a & 7)) & (marks[b >> 3] >> (b & 7)) & 1)
-                own = [batch[name].take(pa.array(rows[kept])) for name in ("doc_id", "print")]
-                columns = [first[kept], counts[kept], anchors[kept].view(np.int64), content[kept].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, columns)],
-                                                 names=["doc_id", "print", "first", "windows", "anchor", "content"])
+            for first_row, found in stretches(batch["text"], width):
+                kept = np.flatnonzero(marked(mixed.value, found.anchors, bits))
+                first, counts, anchors = found.first[kept], found.counts[kept], found.anchors[kept]
+                contents = found.contents(first, counts)
+                open_ = marked(alone.value, contents, bits)
+                fresh = np.array([not (is_open or content in given or given.add(content))
+                                  for is_open, content in zip(open_.tolist(), contents.tolist())], bool)
+                for chosen in (open_, fresh):
+                    n = counts[chosen]
+                    starts = np.repeat(first[chosen] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    out = _placed(batch, first_row, found, starts, np.ones_like(starts), np.repeat(anchors[chosen], n))
+                    if chosen is fresh:
+                        none = pa.nulls(len(starts), pa.int64())
+                        out = pa.RecordBatch.from_arrays(
+                            [none, none, none, none, out["anchor"], out["content"], pa.array(np.full(len(starts), 2))], names=out.schema.names)
+                    yield out
     return places
 
 
@@ -189,21 +242,25 @@ def without_shared_passages(docs: DataFrame, width: int = 35, sketch_bits: int =
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
     same = ["anchor", "content"]
 
-    def grouped(counters: DataFrame, single: bool) -> tuple[DataFrame, DataFrame]:
-        """The spans of stretches that stand at several places, and the counts of all candidates."""
-        seen = repeated_cells(counters, sketch_bits)
-        places = written(docs.mapInArrow(_places(width, sketch_bits, seen, single), (
-            "doc_id long, print long, first long, windows long, anchor long, content long")), "places")
-        counts = written(places.groupBy(*same).agg(F.count("*").alias("n")), "place-counts")
-        end = F.col("first") + F.col("windows") + (width - 1)
-        return (places.join(counts.where("n > 1"), same)
-                .select("doc_id", "print", F.struct("first", end.alias("end")).alias("span")), counts)
+    def sums(places: DataFrame) -> DataFrame:
+        return written(places.groupBy(*same).agg(F.sum("n").alias("n")), "place-counts")
 
-    whole, counts = grouped(docs.select("text").mapInArrow(_partition_sketch(width, sketch_bits), "cell long, n long"), False)
-    mixed = counts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    edges, _ = grouped(mixed.mapInArrow(_anchor_cells(sketch_bits), "cell long, n long"), True)
-    covered = whole.unionByName(edges).groupBy("doc_id", "print").agg(F.collect_set("span").alias("covered"))
+    def spans(places: DataFrame, counts: DataFrame) -> DataFrame:
+        end = F.col("first") + F.col("windows") + (width - 1)
+        return (places.drop("n").join(counts.where("n > 1").drop("n"), same)
+                .select("doc_id", "print", F.struct("first", end.alias("end")).alias("span")))
+
+    counters = "cell long, n long"
+    repeated = repeated_cells(docs.select("text").mapInArrow(_partition_sketch(width, sketch_bits), counters), sketch_bits)
+    whole = written(docs.mapInArrow(_whole_places(width, sketch_bits, repeated), PLACES), "stretches")
+    counts = sums(whole)
+    mixed = written(counts.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor"), "mixed-anchors")
+    alone = counts.where("n = 1").join(mixed, "anchor", "left_semi")
+    marks = [repeated_cells(hashes.mapInArrow(_column_cells(column, sketch_bits), counters), sketch_bits)
+             for hashes, column in ((mixed, "anchor"), (alone, "content"))]
+    single = written(docs.mapInArrow(_single_places(width, sketch_bits, *marks), PLACES), "windows")
+    covered = (spans(whole, counts).unionByName(spans(single.where("windows = 1"), sums(single)))
+               .groupBy("doc_id", "print").agg(F.collect_set("span").alias("covered")))
     own = docs.doc_id.eqNullSafe(covered.doc_id) & docs.print.eqNullSafe(covered.print)
-    return (docs.join(covered, own, "left")
-            .select(docs.doc_id, "text", "covered")
+    return (docs.join(covered, own, "left").select(docs.doc_id, "text", "covered")
             .mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long"))
