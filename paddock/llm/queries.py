@@ -15,6 +15,7 @@ from paddock.llm.personal_data import KINDS, personal_data
 from paddock.llm.quality import quality_verdicts
 from paddock.llm.repeated_lines import without_repeated_lines
 from paddock.llm.shared_passages import without_shared_passages
+from paddock.llm.token_alignment import aligned_tokens, with_pair_counts
 from paddock.llm.toxicity import toxicity_scores
 
 
@@ -104,3 +105,9 @@ def texts_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     left = without_shared_passages(_documents(spark, root), width=35)
     words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " ")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their pairs are."""
+    return with_pair_counts(aligned_tokens(_documents(spark, root), with_groups=False)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
