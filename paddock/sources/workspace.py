@@ -27,6 +27,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that ``written`` made in this process.
+_own: set[str] = set()
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` stored as Parquet in a fresh shared folder and read back.
 
@@ -34,4 +38,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession, label)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    _own.add(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    stored.stored_in = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the folder of a table that ``written`` returned; nothing may read it any more."""
+    folder = stored.stored_in
+    if folder in _own:
+        _own.remove(folder)
+        context = stored.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
