@@ -25,24 +25,28 @@ from paddock.sources.workspace import written
 
 ship_by_value(__name__)
 
-#: Runs of letters in UTF-8: A-Z, a-z and U+00C0 to U+00FF.
-LETTERS = rb"(?:[A-Za-z]|\xC3[\x80-\xBF])+"
+#: A letter of a word.
+LETTER = "[A-Za-z\u00C0-\u00FF]"
 #: An edit changes two grams at most, so of three one is left.
 PREFIX = 3
 
 
+def lowered(text: str | None) -> str:
+    """The text with a-z for A-Z; NULL is empty."""
+    return (text or "").encode().lower().decode()
+
+
 def _counted(shortest: int, held: int = 500_000):
     """Words with their counts in a partition, given out whenever there are ``held`` different ones."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, counts = re.compile(LETTERS).findall, Counter()
+        find, counts = re.compile(f"{LETTER}{{{shortest},}}").findall, Counter()
 
         def out() -> pa.RecordBatch:
-            words = pa.array(list(counts), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
-            for text in batch["text"].cast(pa.binary()):
-                counts.update(word for word in find((text.as_py() or b"").lower()) if len(word) >= shortest)
+            for text in batch["text"]:
+                counts.update(find(lowered(text.as_py())))
                 if len(counts) >= held:
                     yield out()
                     counts.clear()
@@ -57,7 +61,7 @@ def word_counts(docs: DataFrame, shortest: int = 5, rarest: int = 3) -> DataFram
     has none.  Columns other than text are ignored.
     """
     return (docs.select("text").mapInArrow(_counted(shortest), "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") >= rarest) & (F.char_length("word") >= shortest)))
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= rarest))
 
 
 def pivots(prefix: list[tuple[int, int]], weights: list[int]) -> list[tuple[int, int]]:
