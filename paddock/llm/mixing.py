@@ -75,7 +75,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
         start = F.col("start") + k * F.col("source_size")
         room = whole - start
         words = F.least(F.col("size"), room) if cut else F.when(F.col("size") <= 2 * room, F.col("size")).otherwise(0)
-        return F.struct(_progress(start / F.col("target"), F.col("tilt")).alias("position"),
+        return F.struct(_progress(F.try_divide(start, "target"), F.col("tilt")).alias("position"),
                         words.alias("words"))
 
     return (sizes.withColumn("inner", F.coalesce(F.sum("size").over(before), F.lit(0))).alias("d")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paddock.llm.text import SOLID, WordReader, scramble, text_chunks
 from paddock.operators.graph import linked_components
 from paddock.operators.shipping import ship_by_value
-from paddock.sources.workspace import written
+from paddock.sources.workspace import discard, written
 
 ship_by_value(__name__)
 
@@ -189,6 +189,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, width: int = 3, block_r
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
 
     keys = written(telling_keys(sketches), "telling-keys")
+    discard(sketches)
     shared = written(keys.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
                      .where("other_id < last_id").select("key", "other_id"), "meetings")
     met = linked_components(keys.join(shared, "key").where("doc_id != other_id").select("doc_id", "other_id"),

@@ -23,6 +23,10 @@ ship_by_value(__name__)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Where this stands in a text, it is one token, with the id after all others.
+END_OF_TEXT = "<|endoftext|>"
+
+
 class TokenBytes(dict):
     """Token ids, as little-endian 32-bit bytes, of text pieces; keeps those of recent pieces."""
 
@@ -31,6 +35,7 @@ class TokenBytes(dict):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.end_of_text = np.array([len(ranks)], "<u4").tobytes()
         self.kept = kept
 
     def __missing__(self, piece: str) -> bytes:
@@ -43,6 +48,8 @@ class TokenBytes(dict):
 
     def of(self, text: str) -> bytes:
         """The ids of a text.  A space after anything but white space always begins a token."""
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.of, text.split(END_OF_TEXT)))
         if re.search(r"\s ", text):
             pieces = re.split(r"(?<=\S)(?= )", text)
         else:
@@ -149,7 +156,8 @@ def packed_pieces(docs: DataFrame, ranks_path: str | None = None, capacity: int
         _cut(ranks_path, capacity, with_ids), f"{facts}, task long, rank long{ids}"), "token-pieces")
     counts = pieces.groupBy("task", "length").count()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("task", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    # Stored first: its size is then known, so the pieces need no shuffle to get their ranks.
+    firsts = written(counts.select("task", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first")), "first-ranks")
     histogram = {row.length: row.n for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     return (pieces.join(firsts, ["task", "length"])
             .withColumn("rank", F.col("first") + F.col("rank"))

@@ -179,7 +179,8 @@ def test_pipeline_mixes_whole_documents(spark):
 def test_packed_tokens_equal_the_tokenizer_and_fill_sequences(spark, odd_texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*odd_texts, "it's  two \n spaces here 　 x", "naïve café 12345 \U0001f600!!"]
+    end = "<|endoftext|>"
+    texts = [*odd_texts, end, f"one {end} two", f"{end}{end} x  {end}", "<|endoftext |>", "it's  two \n spaces here 　 x", "naïve café 12345 \U0001f600!!"]
     pieces = packing.packed_pieces(docs_of(spark, texts), with_ids=True).collect()
     for i, text in enumerate(texts):
         want = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
