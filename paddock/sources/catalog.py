@@ -26,6 +26,11 @@ def ensure_dataset(spark: SparkSession, dataset: str, location: str | None = Non
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(dataset)}{loc}")
 
 
+def rename_table(spark: SparkSession, table: str, name: str) -> None:
+    """Give a catalog table another name in the same namespace."""
+    spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(name)}")
+
+
 def warehouse_overwrite(df: DataFrame, table: str, fmt: str | None = None,
                         options: Mapping[str, str] | None = None) -> DataFrame:
     """Replace a named table's contents with ``df``; returns the table as now stored.
@@ -34,7 +39,8 @@ def warehouse_overwrite(df: DataFrame, table: str, fmt: str | None = None,
     the table's name as option ``table``, ``direct`` as ``writeMethod`` and the given
     options, which win where they clash.  Otherwise the session catalog keeps a managed
     table: the rows are stored under a name of their own, which then takes the table's
-    place, so a write that fails leaves the table as it was.
+    place.  The old table is only dropped after that, and gets its name back if the exchange
+    fails, so any failure leaves the table as it was.
     """
     spark = df.sparkSession
     if fmt:
@@ -49,8 +55,18 @@ def warehouse_overwrite(df: DataFrame, table: str, fmt: str | None = None,
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(new)}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"ALTER TABLE {_quote(new)} RENAME TO {_quote(table)}")
+    old = f"{new}_old" if spark.catalog.tableExists(table) else None
+    try:
+        if old:
+            rename_table(spark, table, old)
+        rename_table(spark, new, table)
+    except Exception:
+        if old and spark.catalog.tableExists(old):
+            rename_table(spark, old, table)
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(new)}")
+        raise
+    if old:
+        spark.sql(f"DROP TABLE {_quote(old)}")
     return spark.table(table)
 
 

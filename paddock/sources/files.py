@@ -51,39 +51,52 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _cluster(df: DataFrame, column: str) -> DataFrame:
-    """Hash-partition rows on the partition column into the session's shuffle width.
+#: Rows that one task writes of a partition value, at most by about half more.
+WRITER_ROWS = 5_000_000
 
-    A fixed count keeps the writers spread over all tasks: partition folders are many and
-    small, and folding the shuffle into a few tasks would make each task open hundreds of
-    files one after another.
-    """
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(width, F.col(column))
 
+def _cluster(df: DataFrame, column: str, writer_rows: int) -> DataFrame:
+    """Deal rows out by the partition column, values of more than ``writer_rows`` to several tasks.
 
-def partitioned_overwrite(df: DataFrame, path: str, column: str, *,
-                          cluster: bool = True) -> None:
+    Values are counted first, which reads only their column.  A hash of the whole row picks
+    the task, so a task that runs again gets the same rows.  The fixed number of tasks, the
+    session's shuffle width, keeps the writers spread: partition folders are many and small,
+    and folding the shuffle into a few tasks would make each open hundreds of files in turn.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = {row[column]: -(-row["count"] // writer_rows)
+             for row in df.groupBy(column).count().where(F.col("count") > writer_rows).collect()}
+    if not large:
+        return df.repartition(width, F.col(column))
+    # One entry per value that fills several writers: their number is that of all rows over writer_rows.
+    writers = F.lit(1)
+    for value, count in large.items():
+        writers = F.when(F.col(column).eqNullSafe(F.lit(value)), count).otherwise(writers)
+    return df.repartition(max(width, sum(large.values())), F.col(column), F.pmod(F.xxhash64(*df.columns), writers))
+
+
+def partitioned_overwrite(df: DataFrame, path: str, column: str, *, cluster: bool = True,
+                          writer_rows: int = WRITER_ROWS) -> None:
     """Replace a whole partitioned Parquet table.
 
     Partitions missing from the new rows disappear: the write uses static overwrite
-    whatever the session default is.  With ``cluster`` the rows are first hash-partitioned
-    on the partition column so that each partition folder gets one file per write instead
-    of one file per task.
+    whatever the session default is.  With ``cluster`` the rows are first dealt out by the
+    partition column, so that each partition folder gets one file per ``writer_rows`` rows
+    instead of one file per task.
     """
-    out = _cluster(df, column) if cluster else df
+    out = _cluster(df, column, writer_rows) if cluster else df
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(column)
         .parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, writer_rows: int = WRITER_ROWS) -> None:
     """Overwrite only the partitions of ``path`` for which ``df`` has rows.
 
     Every other partition keeps its files untouched (dynamic partition overwrite).
     """
-    (_cluster(df, column).write.mode("overwrite")
+    (_cluster(df, column, writer_rows).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path))
