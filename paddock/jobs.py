@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import approximate, careers, laps, models, quality, rankings, seasons
+from paddock.plans import approximate, careers, form, laps, models, quality, rankings, seasons
 from paddock.sources.files import parquet_overwrite, parquet_scan
 from paddock.sources.tables import read_tables
 from paddock.sources.workspace import scratch_folder
@@ -321,3 +321,8 @@ def driver_style_clusters(spark: SparkSession, root: str) -> DataFrame:
 def sprint_standings(spark: SparkSession, root: str) -> DataFrame:
     """Season sprint-race points, wins and retirements per driver id."""
     return seasons.sprint_standings(*read_tables(spark, root, "sprint_results", "races"))
+
+
+def prerace_form(spark: SparkSession, root: str) -> DataFrame:
+    """The record of each driver and team before every race."""
+    return form.prerace_form(*read_tables(spark, root, "results", "races"))
