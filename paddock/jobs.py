@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import approximate, careers, form, laps, models, quality, rankings, seasons
+from paddock.plans import approximate, careers, form, laps, models, quality, rankings, seasons, titles
 from paddock.sources.files import parquet_overwrite, parquet_scan
 from paddock.sources.tables import read_tables
 from paddock.sources.workspace import scratch_folder
@@ -326,3 +326,18 @@ def sprint_standings(spark: SparkSession, root: str) -> DataFrame:
 def prerace_form(spark: SparkSession, root: str) -> DataFrame:
     """The record of each driver and team before every race."""
     return form.prerace_form(*read_tables(spark, root, "results", "races"))
+
+
+def title_deciders(spark: SparkSession, root: str) -> DataFrame:
+    """The race that settled each season's drivers' title."""
+    return titles.title_deciders(*read_tables(spark, root, "results", "races"))
+
+
+def driver_car_split(spark: SparkSession, root: str) -> DataFrame:
+    """Skill of every driver apart from the strength of the cars."""
+    return rankings.driver_car_split(*read_tables(spark, root, "results", "races"))
+
+
+def constructor_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Elo rating of every team, updated season by season."""
+    return rankings.constructor_elo_ratings(*read_tables(spark, root, "results", "races"))
