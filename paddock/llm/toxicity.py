@@ -26,7 +26,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> Dat
     ``weight`` is how many labelled rows an example stands for, so votes keep the classes'
     true shares.  A hash of doc_id picks the rows.
     """
-    usable = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
+    usable = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     found = written(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     parts = []
     for toxic in (0, 1):
@@ -48,8 +48,10 @@ def telling_words(docs: DataFrame, examples: DataFrame, most: int, least_texts:
                        lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
     # The examples' texts are stored first: else words would be split for all documents.
     own = written(docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id"), "example-texts")
-    texts = written(own.select("toxic", words.alias("words")).where(F.size("words") > 0)
-                    .withColumn("smallest", F.array_min(runs)).dropDuplicates(["smallest"]), "example-words")
+    # The first of them by doc_id, so that scores do not depend on how rows are dealt out.
+    texts = written(own.select("doc_id", "toxic", words.alias("words")).where(F.size("words") > 0)
+                    .groupBy(F.array_min(runs).alias("smallest")).agg(F.min(F.struct("doc_id", "toxic", "words")).alias("first"))
+                    .select("first.toxic", "first.words"), "example-words")
     sizes = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return []
