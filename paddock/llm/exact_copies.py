@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.sources.workspace import scratch_folder, written
+from paddock.sources.workspace import written
 
 
 def _text() -> Column:
@@ -17,28 +17,38 @@ def _bucket(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def text_index(docs: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
+def _chained(rows: DataFrame) -> DataFrame:
+    """One entry per distinct text; texts with an equal key are told apart by their bytes."""
+    return rows.groupBy("bucket", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+
+
+def text_index(docs: DataFrame, bucket_rows: int = 50_000) -> DataFrame:
     """Extendible-hash index with one entry per distinct text of ``docs``.
 
-    Texts with the same 64-bit key are chained: grouping compares their bytes, so each has
-    its own entry.  Copies merge within each task before they move, so a text that fills a
-    third of the table costs its owner one row per task.  The directory starts at the depth
-    at which an even spread fits ``bucket_rows`` and doubles while a bucket is overfull.
-    Buckets are stored in key order, each in the files of one task.  Returns (key,
-    text_sha256, keep_id, group_size), where keep_id is the largest doc_id with that text.
+    The directory comes first, from the row counts of the 64-bit keys alone: it starts at the
+    depth at which an even spread fits ``bucket_rows`` and doubles while a bucket is overfull.
+    Then each row moves to the task that owns its bucket, a range of keys.  There, texts with
+    the same key are chained and their bytes compared, so each has its own entry.  A key with
+    more than ``bucket_rows`` rows would overfill its bucket at any depth.  Copies under such
+    a key merge within each task before they move, so a text that fills a third of the table
+    costs its owner one row per task.  Returns (bucket, key, text_sha256, keep_id,
+    group_size), where keep_id is the largest doc_id with that text.
     """
-    entries = written(
-        docs.select("doc_id", _text().alias("text"), F.xxhash64(_text()).alias("key"))
-        .groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "text-entries")
-    depth = max(0, (entries.count() - 1) // bucket_rows).bit_length()
-    while depth < 63 and not (entries.groupBy(_bucket(depth).alias("bucket")).count()
-                              .where(F.col("count") > bucket_rows).isEmpty()):
+    rows = docs.select("doc_id", _text().alias("text"), F.xxhash64(_text()).alias("key"))
+    keys = written(rows.groupBy("key").agg(F.count("*").alias("rows")), "text-keys")
+    heavy = written(keys.where(F.col("rows") > bucket_rows).select("key"), "heavy-keys")
+    light = keys.where(F.col("rows") <= bucket_rows)
+    total = light.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    depth = max(0, (total - 1) // bucket_rows).bit_length()
+    while not (light.groupBy(_bucket(depth).alias("bucket")).agg(F.sum("rows").alias("rows"))
+               .where(F.col("rows") > bucket_rows).isEmpty()):
         depth += 1
-    folder = scratch_folder(docs.sparkSession, "text-index")
-    (entries.withColumn("bucket", _bucket(depth)).repartitionByRange(1 << depth, "bucket", "key")
-     .sortWithinPartitions("bucket", "key").write.parquet(folder))
-    return docs.sparkSession.read.parquet(folder)
+    rows = rows.withColumn("bucket", _bucket(depth))
+    # At most one key in ``bucket_rows`` rows is heavy, so this table is small beside the documents.
+    entries = _chained(rows.join(F.broadcast(heavy), "key", "left_anti").repartition(1 << depth, "bucket"))
+    if not heavy.isEmpty():
+        entries = entries.unionByName(_chained(rows.join(F.broadcast(heavy), "key", "left_semi")))
+    return written(entries.select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "text-index")
 
 
 def exact_copies(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:

@@ -60,23 +60,22 @@ def text_measures(docs: DataFrame) -> DataFrame:
             .alias("n_repeat_words")))
 
 
-def _fences(sketches: DataFrame) -> DataFrame:
-    """Upper limits from the sketches' quartiles: three interquartile ranges, a margin at least."""
-    def fence(name: str, margin: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return F.round(high + F.greatest(3 * (high - low), F.lit(margin)), 2).alias(f"most_{name}")
-    return sketches.select("lang", "source", *(fence(name, margin) for name, margin in MARGINS.items()))
+def _fence(sketch: Column, margin: float) -> Column:
+    """Upper limit from a sketch's quartiles: three interquartile ranges above, a margin at least."""
+    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    return high + F.greatest(3 * (high - low), F.lit(margin))
 
 
-def quality_verdicts(docs: DataFrame, group_rows: int = 100) -> DataFrame:
+def quality_verdicts(docs: DataFrame, language_rows: int = 20) -> DataFrame:
     """Every document's measures, ``base_failed``, and ``kept`` after the adaptive rules.
 
     A text fails at once if it has under 50 words or over half of them lie in repeated
     three-word windows.  Each (lang, source) group has a mergeable quantile sketch of every
-    measure; a text is dropped if a measure lies far above its own group's upper quartile.
-    Groups of fewer than ``group_rows`` documents use the merged sketches of their language.
-    NULL lang and source are groups of
-    their own; a NULL text counts as empty.  One row comes back per input row.
+    measure; a text is dropped if a measure lies far above the group's upper quartile.  The
+    limit is a mean of the group's own and its language's, from the merged sketches: the
+    group's counts by its documents, the language's as ``language_rows`` documents, so a
+    small group leans on its language and a large one goes its own way.  NULL lang and source
+    are groups of their own; a NULL text counts as empty.  One row comes back per input row.
     """
     words = F.greatest("n_words", F.lit(1))
     measured = written(
@@ -90,15 +89,14 @@ def quality_verdicts(docs: DataFrame, group_rows: int = 100) -> DataFrame:
         "quantile-sketches")
     merged = [F.kll_merge_agg_double(name, F.lit(1000)).alias(name) for name in MARGINS]
     by_lang = own.groupBy("lang").agg(*merged)
-    choices = (own.select("lang", "source", "rows", F.struct(*MARGINS).alias("own")).alias("o")
-               .join(by_lang.select("lang", F.struct(*MARGINS).alias("wider")).alias("l"), F.expr("o.lang <=> l.lang"))
-               .select("o.lang", "source", F.when(F.col("rows") >= group_rows, F.col("own")).otherwise(F.col("wider"))
-                       .alias("chosen"))
-               .select("lang", "source", "chosen.*"))
+    limits = [F.round((F.col("rows") * _fence(F.col(f"o.{name}"), margin) + language_rows * _fence(F.col(f"l.{name}"), margin))
+                      / (F.col("rows") + language_rows), 2).alias(f"most_{name}") for name, margin in MARGINS.items()]
+    # Stored, so that their size is known and the measures need not move to meet them.
+    fences = written(own.alias("o").join(by_lang.alias("l"), F.expr("o.lang <=> l.lang")).select("o.lang", "source", *limits), "quality-limits")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     usual = F.lit(True)
     for name in MARGINS:
         usual &= F.col(name) <= F.col(f"most_{name}")
-    return (measured.alias("m").join(_fences(choices).alias("f"), F.expr("m.lang <=> f.lang AND m.source <=> f.source"))
+    return (measured.alias("m").join(fences.alias("f"), F.expr("m.lang <=> f.lang AND m.source <=> f.source"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & usual).alias("kept")))

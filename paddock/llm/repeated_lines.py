@@ -12,6 +12,29 @@ _END = r"[.!?…][\"')\]”’»]{0,2} "
 #: is no sentence end, so "J. R. R. Tolkien" is not three sentences.
 BREAK = rf"\n| (?<={_END})(?<=[^.!?…\n]{{10}}{_END}) *(?=\S)"
 
+#: A piece that says something; blank lines, brackets and rules do not.
+TELLING = r"[\p{L}\p{N}]"
+
+
+def _removed(text: Column, covered: Column) -> Column:
+    """Places of the pieces that go: the telling ones at the ranks in ``covered``, and what lies between two of them.
+
+    The start and the end of a text count as covered neighbours.
+    """
+    def places(parts: Column) -> Column:
+        def from_rank(rank: Column, k: Column) -> Column:
+            at, after = F.get(parts["telling"], rank), F.get(parts["telling"], rank + 1)
+            last = (F.when(after.isNull(), parts["size"] - 1)
+                    .when(F.get(parts["covered"], k + 1) == rank + 1, after - 1).otherwise(at))
+            return F.sequence(F.when(rank == 0, 0).otherwise(at), last)
+        return F.flatten(F.transform(parts["covered"], from_rank))
+
+    pieces = F.split(text, BREAK)
+    telling = F.filter(F.transform(pieces, lambda piece, i: F.when(piece.rlike(TELLING), i)), lambda i: i.isNotNull())
+    # A one-element array, so that the text is split once and not for every rank.
+    parts = F.array(F.struct(telling.alias("telling"), F.size(pieces).alias("size"), F.sort_array(covered).alias("covered")))
+    return F.get(F.transform(parts, places), F.lit(0))
+
 
 def _rejoined(text: Column, covered: Column) -> Column:
     """The pieces of a text that are not covered; a line break that stood between two of them stays."""
@@ -35,14 +58,15 @@ def without_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """(doc_id, text, n_lines, n_removed): texts without later copies of ``width`` lines or sentences in a row.
 
     Texts are cut into pieces at line breaks and sentence ends, so a passage is also found
-    inside a line.  Every run of ``width`` consecutive pieces is a window.  Of equal windows
+    inside a line.  Every run of ``width`` consecutive pieces with a letter or digit is a window;
+    blank lines, lone brackets and the like only go where the pieces on both sides go.  Of equal windows
     the first, by doc_id and then by place, stays; the pieces that all others cover are
     removed together, so a longer copied passage goes as a whole.  A copy that overlaps its
     own first occurrence only loses the pieces beyond it.  ``n_removed`` counts the lines of
     which nothing is left.  Texts with fewer pieces stay as they are; a NULL text stays NULL.
     Documents with an equal doc_id are treated as one place, so such repeated rows stay alike.
     """
-    hashes = F.transform(F.split("text", BREAK), lambda piece: F.struct(
+    hashes = F.transform(F.filter(F.split("text", BREAK), lambda piece: piece.rlike(TELLING)), lambda piece: F.struct(
         F.xxhash64(piece).alias("a"), F.xxhash64(F.lit(width), piece).alias("b")))
     windows = written(
         docs.select("doc_id", hashes.alias("pieces"))
@@ -51,8 +75,8 @@ def without_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
             lambda _, i: F.struct(*[F.xxhash64(*[F.get("pieces", i + k)[half] for k in range(width)]).alias(half)
                                     for half in ("a", "b")]))).alias("at", "window"))
         .select("doc_id", "at", "window.a", "window.b"), "line-windows")
-    firsts = (windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("a", "b", "first"))
+    firsts = written(windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+                     .where("n > 1").select("a", "b", "first"), "first-windows")
     own = F.col("first.doc_id") == F.col("doc_id")
     covered = (windows.join(firsts, ["a", "b"]).where(~(own & (F.col("first.at") == F.col("at"))))
                .select("doc_id", F.when(own, F.greatest(F.col("at"), F.col("first.at") + width)).otherwise(F.col("at")).alias("from"),
@@ -62,6 +86,7 @@ def without_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long")
     left = F.when(F.col("whole"), F.lit(0)).otherwise(F.regexp_count("left", F.lit("\n")) + 1)
     return (docs.select("doc_id", "text").join(covered, "doc_id", "left")
+            .withColumn("covered", F.when(F.col("covered").isNotNull(), _removed(F.col("text"), F.col("covered"))))
             .withColumn("left", F.when(F.col("covered").isNotNull(), _rejoined(F.col("text"), F.col("covered"))))
             .withColumn("whole", F.when(F.col("covered").isNotNull(), F.size("covered") == F.size(F.split("text", BREAK))))
             .select("doc_id", F.coalesce("left", "text").alias("text"), n_lines.alias("n_lines"),
