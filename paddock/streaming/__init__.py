@@ -3,5 +3,5 @@
 Sources are folders that landing files are dropped into; every job keeps its progress and
 state in a checkpoint folder, so stopping and restarting it neither loses nor repeats
 input.  Jobs that keep a running result per key use stateful streaming aggregation and
-write the full, current result table on every trigger.
+rewrite only those parts of the result table that a trigger changed.
 """
