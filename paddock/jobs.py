@@ -341,3 +341,13 @@ def driver_car_split(spark: SparkSession, root: str) -> DataFrame:
 def constructor_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Elo rating of every team, updated season by season."""
     return rankings.constructor_elo_ratings(*read_tables(spark, root, "results", "races"))
+
+
+def lap_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every lap record of each circuit, and the race that broke it."""
+    return laps.lap_record_history(*read_tables(spark, root, "lap_times", "races"))
+
+
+def overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """Who passed whom on track in each race, pit stops left out."""
+    return laps.overtakes(*read_tables(spark, root, "lap_times", "pit_stops"))

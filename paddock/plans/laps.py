@@ -198,3 +198,51 @@ def pit_loss_by_circuit(lap_times: DataFrame, pit_stops: DataFrame, races: DataF
             .join(races.select("raceId", "circuitId"), "raceId")
             .groupBy(F.col("circuitId").alias("circuit_id"))
             .agg(F.count("*").alias("stops"), F.median(loss).alias("median_loss_ms")))
+
+
+def lap_record_history(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Each circuit's lap records in turn: who set them, by how much, and which race broke them.
+
+    A race sets a record if its fastest lap beats every lap of the circuit's earlier races;
+    the circuit's first race with laps always does.  Of equally fast laps the earliest in the
+    race counts, then the smallest driver id.  Laps meet within each task first, so the
+    windows hold one row per race.
+    """
+    best = (lap_times.where(F.col("milliseconds").isNotNull()).groupBy("raceId")
+            .agg(F.min(F.struct("milliseconds", "lap", "driverId")).alias("best")))
+    order = Window.partitionBy("circuitId").orderBy("date", "raceId")
+    before = F.min("best.milliseconds").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (best.join(races.select("raceId", "circuitId", "date").distinct(), "raceId")
+            .withColumn("old_ms", before)
+            .where(F.col("old_ms").isNull() | (F.col("best.milliseconds") < F.col("old_ms")))
+            .select(F.col("circuitId").alias("circuit_id"), F.col("raceId").alias("race_id"),
+                    F.col("best.driverId").alias("driver_id"), "best.lap", "best.milliseconds",
+                    (F.col("old_ms") - F.col("best.milliseconds")).alias("gain_ms"),
+                    F.lead("raceId").over(order).alias("broken_by_race_id")))
+
+
+def overtakes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Who passed whom on track, per race and ordered pair of cars: the laps with a pass and the first of them.
+
+    A car passes another on a lap if it was behind at the end of the lap before and is ahead
+    now.  Laps with a pit stop of either car, and the laps after them, don't count; nor do
+    races without any recorded stop, where passes in the pits can't be told apart.  Missing
+    laps aren't bridged.  Cars are compared within one lap of one race, so a group is never
+    larger than the field.
+    """
+    stops = pit_stops.select(*LAP_KEY).distinct()
+    near_stops = stops.unionByName(stops.withColumn("lap", F.col("lap") + 1))
+    car = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    moves = (unique_laps(lap_times.select(*LAP_KEY, "position"))
+             .join(stops.select("raceId").distinct(), "raceId", "left_semi")
+             .withColumn("last", F.lag(F.struct("lap", "position")).over(car))
+             .where(F.col("last.lap") == F.col("lap") - 1)
+             .select(*LAP_KEY, "position", F.col("last.position").alias("was"))
+             .join(near_stops, LAP_KEY, "left_anti"))
+    passed = moves.select("raceId", "lap", F.col("driverId").alias("passed_driver_id"),
+                          F.col("position").alias("passed_position"), F.col("was").alias("passed_was"))
+    return (moves.join(passed, ["raceId", "lap"])
+            .where((F.col("was") > F.col("passed_was")) & (F.col("position") < F.col("passed_position")))
+            .groupBy("raceId", "driverId", "passed_driver_id")
+            .agg(F.count("*").alias("passes"), F.min("lap").alias("first_lap"))
+            .select(*_ids(), "passed_driver_id", "passes", "first_lap"))
