@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,15 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.text import ALPHANUMERIC, WordReader, text_chunks
+from paddock.llm.text import ALPHANUMERIC, WordReader, scramble, text_chunks
 from paddock.operators.shipping import ship_by_value
 from paddock.sources.workspace import written
 
 ship_by_value(__name__)
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """(doc_id, toxic, weight): at most ``per_class`` labelled documents of each class.
@@ -37,153 +33,216 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> Dat
     return written(parts[0].unionByName(parts[1]), "examples")
 
 
-def telling_words(docs: DataFrame, examples: DataFrame, most: int, least_texts: int = 5, least_evidence: float = 20.0) -> list[str]:
-    """The words that tell the two classes of examples apart best, by chi-square, ``most`` at most.
+def _opening(words: np.ndarray) -> int:
+    """The smallest hash over a text's runs of three words; near copies mostly share it."""
+    first, second, third = (np.pad(words, (0, 3))[i:i + max(len(words) - 2, 1)] for i in range(3))
+    return scramble(first ^ scramble(second ^ scramble(third))).view(np.int64).min()
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns each text into the hashes of its distinct words, how often they come, and ``_opening``."""
+    reader = WordReader(ALPHANUMERIC)
+    for batch in batches:
+        bags, counts, openings = [], [], []
+        for _, data, offsets in text_chunks(batch["text"]):
+            starts, stops, rows = reader.spans(data, offsets)
+            words = reader.hashes(data, starts, stops)
+            for first, last in zip(rows[:-1], rows[1:]):
+                bag, times = np.unique(words[first:last], return_counts=True)
+                bags.append(bag.view(np.int64))
+                counts.append(times)
+                openings.append(_opening(words[first:last]))
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["toxic"], batch["weight"], pa.array(openings, pa.int64()),
+             *[pa.array(lists, pa.list_(pa.int64())) for lists in (bags, counts)]],
+            names=["doc_id", "toxic", "weight", "opening", "words", "times"])
 
-    Near copies would let one text vote many times, so of texts with the same smallest
-    hash over their three-word runs only one counts.
+
+def telling_words(bags: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the examples' words, and how well each tells the classes apart.
+
+    That is the correlation (phi) between a word's presence and the class; words without any
+    are left out.  Near copies would let one text count many times, so of texts with the same
+    smallest hash over their three-word runs only the first by doc_id counts.
     """
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))
-    runs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(1))),
-                       lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
-    # The examples' texts are stored first: else words would be split for all documents.
-    own = written(docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id"), "example-texts")
-    # The first of them by doc_id, so that scores do not depend on how rows are dealt out.
-    texts = written(own.select("doc_id", "toxic", words.alias("words")).where(F.size("words") > 0)
-                    .groupBy(F.array_min(runs).alias("smallest")).agg(F.min(F.struct("doc_id", "toxic", "words")).alias("first"))
-                    .select("first.toxic", "first.words"), "example-words")
-    sizes = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return []
-    with_word = F.sum("toxic")
-    a, b = with_word, F.count("*") - with_word
-    c, d = F.lit(sizes[1]) - a, F.lit(sizes[0]) - b
-    total = sizes[0] + sizes[1]
-    evidence = total * F.pow((a * d - b * c).cast("double"), 2) / (
-        F.greatest((a + b) * (c + d), F.lit(1)).cast("double") * sizes[0] * sizes[1])
-    rows = (texts.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-            .groupBy("word").agg(F.count("*").alias("texts"), evidence.alias("evidence"))
-            .where((F.col("texts") >= least_texts) & (F.col("evidence") >= least_evidence))
-            .orderBy(F.desc("evidence"), "word").limit(most).select("word").collect())
-    return [row.word for row in rows]
-
-
-def _count(vocabulary: list[str]):
+    single = written(bags.where(F.size("words") > 0)
+                     .groupBy("opening").agg(F.min(F.struct("doc_id", "toxic", "words")).alias("first"))
+                     .select("first.toxic", "first.words"), "example-words")
+    sizes = {row.toxic: row["count"] for row in single.groupBy("toxic").count().collect()}
+    found = (single.select("toxic", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toArrow())
+    words = found["word"].to_numpy().view(np.uint64)
+    toxic, texts_with = (found[name].to_numpy().astype(np.float64) for name in ("toxic", "texts"))
+    ones, zeros = sizes.get(1, 0), sizes.get(0, 0)
+    spread = texts_with * (ones + zeros - texts_with) * ones * zeros
+    phi = np.abs(toxic * zeros - (texts_with - toxic) * ones) / np.sqrt(np.maximum(spread, 1))
+    order = np.argsort(words)
+    order = order[(phi * (spread > 0))[order] > 0]
+    return words[order], phi[order]
+
+
+def _known_words(reader: WordReader, vocabulary: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of texts: places of their distinct words in the vocabulary, times, and where each text's begin."""
+    size = len(vocabulary)
+    for _, data, offsets in text_chunks(texts):
+        starts, stops, rows = reader.spans(data, offsets)
+        words = reader.hashes(data, starts, stops)
+        at = np.minimum(np.searchsorted(vocabulary, words), size - 1)
+        hits = np.flatnonzero(vocabulary[at] == words)
+        row = np.searchsorted(rows, hits, "right") - 1
+        found, times = np.unique(row * size + at[hits], return_counts=True)
+        yield found % size, times, np.searchsorted(found, np.arange(len(rows)) * size)
+
+
+def _texts_with(vocabulary: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader(ALPHANUMERIC)
-        hashes = reader.hash_words(vocabulary)
-        order = np.argsort(hashes)
-        hashes, size = hashes[order], len(vocabulary)
+        reader, texts = WordReader(ALPHANUMERIC), np.zeros(len(vocabulary), np.int64)
         for batch in batches:
-            terms, counts, ends = [], [], [np.zeros(1, np.int64)]
-            for _, data, offsets in text_chunks(batch["text"]):
-                starts, stops, rows = reader.spans(data, offsets)
-                words = reader.hashes(data, starts, stops)
-                at = np.minimum(np.searchsorted(hashes, words), size - 1)
-                hits = np.flatnonzero(hashes[at] == words)
-                row = np.searchsorted(rows, hits, "right") - 1
-                found, times = np.unique(row * size + order[at[hits]], return_counts=True)
-                terms.append(found % size)
-                counts.append(times)
-                ends.append(ends[-1][-1] + np.searchsorted(found // size, np.arange(len(rows) - 1), "right"))
-            edges = pa.array(np.concatenate(ends), pa.int32())
-            flat = [pa.array(np.concatenate(x) if x else [], pa.int32()) for x in (terms, counts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *[pa.ListArray.from_arrays(edges, values) for values in flat]],
-                names=["doc_id", "terms", "counts"])
+            for terms, _, _ in _known_words(reader, vocabulary, batch["text"]):
+                texts += np.bincount(terms, minlength=len(texts))
+        seen = np.flatnonzero(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(texts[seen])], names=["term", "texts"])
     return count
 
 
-class ExampleIndex:
-    """Inverted lists of examples in blocks, each with its greatest weight per word."""
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start up to its end, and which span each belongs to."""
+    lengths = ends - starts
+    owner = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(owner)) + (starts - np.cumsum(lengths) + lengths)[owner], owner
 
-    def __init__(self, ids: list[int], toxic: list[int], weights: list[float], vectors: np.ndarray, block: int = 64):
-        self.ids, self.toxic, self.weights, self.block = np.array(ids), np.array(toxic), np.array(weights), block
-        self.postings = np.ascontiguousarray(vectors.T)
-        filled = np.pad(self.postings, ((0, 0), (0, -len(ids) % block)))
-        self.greatest = filled.reshape(len(filled), -1, block).max(2)
 
-    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of greatest cosine, exactly; equal ones in the order of the index.
+class ExampleIndex:
+    """Inverted lists of example vectors, cut into blocks that know their greatest value.
 
-        Blocks come in the order of the best cosine that any of their examples could have;
-        the search ends when that falls below the k-th cosine found.
+    ``terms`` and ``values`` hold each example's sparse vector of length 1.  Lists of words in
+    more than one of ``rare`` examples are stored with their gaps.
+    """
+
+    def __init__(self, terms: list[np.ndarray], values: list[np.ndarray], size: int, block: int = 64, rare: int = 16):
+        self.blocks, self.block = -(-len(terms) // block), block
+        example, term, value = np.repeat(np.arange(len(terms)), [len(own) for own in terms]), np.concatenate(terms), np.concatenate(values)
+        common = np.flatnonzero(np.bincount(term, minlength=size) * rare > len(terms))
+        self.row = np.full(size, -1)
+        self.row[common] = np.arange(len(common))
+        row = self.row[term]
+        own = row >= 0
+        self.common = np.zeros((self.blocks, len(common), block))
+        self.common[example[own] // block, row[own], example[own] % block] = value[own]
+        self.greatest = self.common.max(2).T
+        order = np.lexsort((example, term))
+        order = order[~own[order]]
+        self.example, self.value = example[order], value[order]
+        self.lists = np.searchsorted(term[order], np.arange(size + 1))
+
+    def nearest(self, terms: np.ndarray, values: np.ndarray, edges: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the k examples of greatest cosine, exactly; equal ones in the order of the index.
+
+        Text i has the words from ``edges[i]`` up to ``edges[i + 1]``.
         """
-        bounds = values @ self.greatest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), 4):
-            blocks = order[at:at + 4]
-            if len(found) >= k and bounds[blocks[0]] < cosines[-1] - 1e-12:
-                break
-            rows = (blocks[:, None] * self.block + np.arange(self.block)).ravel()
-            rows = rows[rows < len(self.ids)]
-            found = np.concatenate([found, rows])
-            cosines = np.concatenate([cosines, values @ self.postings[np.ix_(terms, rows)]])
-            best = np.lexsort((found, -np.round(cosines, 12)))[:k]
-            found, cosines = found[best], cosines[best]
-        return found[cosines > 0], cosines[cosines > 0]
-
-
-def _vector(terms, counts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    terms = np.asarray(terms, np.int64)
-    values = (1 + np.log(np.asarray(counts, np.float64))) * idf[terms]
-    return terms, values / max(np.sqrt((values ** 2).sum()), 1e-300)
-
-
-def _vote(index: ExampleIndex, idf: np.ndarray, without_terms: float, prior: float, k: int):
+        for first in range(0, len(edges) - 1, 128):
+            own = edges[first:first + 129]
+            yield from self._nearest(terms[own[0]:own[-1]], values[own[0]:own[-1]], np.diff(own), k)
+
+    def _nearest(self, terms, values, lengths, k):
+        texts = len(lengths)
+        text, row = np.repeat(np.arange(texts), lengths), self.row[terms]
+        # The short lists of rare words are read in full.
+        rare = np.flatnonzero(row < 0)
+        places, owner = _spans(self.lists[terms[rare]], self.lists[terms[rare] + 1])
+        size = self.blocks * self.block
+        cosines = np.bincount(text[rare][owner] * size + self.example[places], self.value[places] * values[rare][owner], texts * size)
+        cosines = cosines.astype(np.float64, copy=False).reshape(texts, self.blocks, self.block)
+        common = np.zeros((texts, len(self.greatest)))
+        common[text[row >= 0], row[row >= 0]] = values[row >= 0]
+        bounds = cosines.max(2) + common @ self.greatest
+
+        def read(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(0)):
+                rows = np.flatnonzero(wanted[:, block])
+                cosines[rows, block] += common[rows] @ self.common[block]
+
+        def least() -> np.ndarray:
+            """Each text's k-th cosine so far; what is still unread can only raise it."""
+            flat = cosines.reshape(texts, size)
+            return np.partition(flat, size - k, 1)[:, size - k] if k < size else np.zeros(texts)
+
+        # The most promising blocks first, then all that could still hold one of the k best.
+        best = bounds >= np.partition(bounds, -min(4, self.blocks), 1)[:, -min(4, self.blocks), None]
+        read(best)
+        read(~best & (bounds >= least()[:, None] - 1e-12))
+        for own, lowest in zip(cosines.reshape(texts, size), least()):
+            found = np.flatnonzero((own > 0) & (own >= lowest - 1e-12))
+            found = found[np.lexsort((found, -np.round(own[found], 12)))[:k]]
+            yield found, own[found]
+
+
+def _vectors(terms: np.ndarray, times: np.ndarray, edges: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """TF-IDF values of texts' words, each text's of length 1."""
+    values = (1 + np.log(times)) * weights[terms]
+    text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    return values / np.sqrt(np.bincount(text, values ** 2, len(edges) - 1))[text]
+
+
+def _vote(vocabulary: np.ndarray, weights: np.ndarray, index: ExampleIndex, ids: np.ndarray, toxic: np.ndarray,
+          stands_for: np.ndarray, without_words: float, prior: float, k: int):
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = WordReader(ALPHANUMERIC)
+        # One vote of the lightest example goes to the classes' overall shares.
+        extra = stands_for.min()
         for batch in batches:
             scores, evidence = [], []
-            for terms, counts in zip(batch["terms"].to_pylist(), batch["counts"].to_pylist()):
-                if not terms:
-                    scores.append(without_terms)
-                    evidence.append([])
-                    continue
-                rows, cosines = index.nearest(*_vector(terms, counts, idf), k)
-                votes = cosines * index.weights[rows]
-                # One vote of average weight goes to the classes' overall shares.
-                extra = index.weights.min()
-                scores.append(float((votes[index.toxic[rows] == 1].sum() + extra * prior) / (votes.sum() + extra)))
-                evidence.append(index.ids[rows[:3]].tolist())
+            for terms, times, edges in _known_words(reader, vocabulary, batch["text"]):
+                for words, (rows, cosines) in zip(np.diff(edges), index.nearest(terms, _vectors(terms, times, edges, weights), edges, k)):
+                    votes = cosines * stands_for[rows]
+                    scores.append(float((votes @ toxic[rows] + extra * prior) / (votes.sum() + extra)) if words else without_words)
+                    evidence.append(ids[rows[:3]])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
                 names=["doc_id", "score", "evidence"])
     return vote
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, per_class: int = 2000, most_words: int = 512, k: int = 15) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, per_class: int = 2000, k: int = 15) -> DataFrame:
     """(doc_id, score, evidence) of every whole text, from 0 (harmless) to 1 (toxic).
 
     ``labels`` (doc_id, toxic) marks documents to learn from; at most ``per_class`` of each
-    class become examples.  Texts are compared by the TF-IDF cosine over the words that tell
-    the classes apart; document frequencies come from all of ``docs``.  The ``k`` nearest
-    examples vote by cosine, and ``evidence`` names the first three.  A text without any such
-    word, an empty or NULL one too, gets the toxic share of the examples without one; with
-    no labels of both classes all get the share of toxic labels, 0 if there are none.  One
-    row comes back per input row.
+    class become examples.  Texts are compared by the TF-IDF cosine over all words of the
+    examples, each also weighted by how well it tells the classes apart; document frequencies
+    come from all of ``docs``.  The ``k`` nearest examples vote by cosine, and ``evidence``
+    names the first three.  A text without any such word, an empty or NULL one too, gets the
+    toxic share of the examples without one; with no labels of both classes all get the share
+    of toxic labels, 0 if there are none.  One row comes back per input row; of several texts
+    under a labelled doc_id, the smallest is the example.
     """
     examples = labelled_examples(docs, labels, per_class)
-    known = {row.doc_id: (row.toxic, row.weight) for row in examples.collect()}
-    total = sum(weight for _, weight in known.values())
-    prior = sum(toxic * weight for toxic, weight in known.values()) / total if total else 0.0
-    vocabulary = telling_words(docs, examples, most_words)
-    if not vocabulary:
+    bags = written(docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")
+                   .groupBy("doc_id", "toxic", "weight").agg(F.min("text").alias("text"))
+                   .mapInArrow(_bags, "doc_id long, toxic int, weight double, opening long, words array<long>, times array<long>"),
+                   "example-bags")
+    known = bags.drop("opening").orderBy("doc_id").toArrow()
+    ids, toxic, stands_for = (known[name].to_numpy() for name in ("doc_id", "toxic", "weight"))
+    prior = float(toxic @ stands_for / stands_for.sum()) if len(ids) else 0.0
+    vocabulary, weights = telling_words(bags)
+    if not len(vocabulary):
         return docs.select("doc_id", F.lit(prior).alias("score"), F.array().cast("array<long>").alias("evidence"))
-    counted = written(docs.select("doc_id", "text").mapInArrow(
-        _count(vocabulary), "doc_id long, terms array<int>, counts array<int>"), "word-counts")
-    spread = {row.term: row["count"] for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    rows = counted.count()
-    idf = np.array([math.log((1 + rows) / (1 + spread.get(term, 0))) + 1 for term in range(len(vocabulary))])
-
-    own = counted.join(F.broadcast(examples.select("doc_id")), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    silent = [known[row.doc_id] for row in own if not row.terms]
-    without = sum(weight for _, weight in silent)
-    without_terms = sum(toxic * weight for toxic, weight in silent) / without if without else prior
-    speaking = [row for row in own if row.terms]
-    vectors = np.zeros((len(speaking), len(vocabulary)))
-    for vector, row in zip(vectors, speaking):
-        terms, values = _vector(row.terms, row.counts, idf)
-        vector[terms] = values
-    index = ExampleIndex([row.doc_id for row in speaking], *zip(*[known[row.doc_id] for row in speaking]), vectors)
-    return counted.mapInArrow(_vote(index, idf, without_terms, prior, k), "doc_id long, score double, evidence array<long>")
+    spread = (docs.select("text").mapInArrow(_texts_with(vocabulary), "term int, texts long")
+              .groupBy("term").agg(F.sum("texts").alias("texts")).toArrow())
+    texts_with = np.zeros(len(vocabulary))
+    texts_with[spread["term"].to_numpy()] = spread["texts"].to_numpy()
+    weights = weights * (np.log((1 + docs.count()) / (1 + texts_with)) + 1)
+
+    vectors = {}
+    for row, (words, times) in enumerate(zip(*[known[name].to_numpy() for name in ("words", "times")])):
+        terms = np.searchsorted(vocabulary, words.view(np.uint64))
+        own = vocabulary[np.minimum(terms, len(vocabulary) - 1)] == words.view(np.uint64)
+        if own.any():
+            vectors[row] = terms[own], _vectors(terms[own], times[own], np.array([0, own.sum()]), weights)
+    silent = np.array([row not in vectors for row in range(len(ids))])
+    without_words = float(toxic[silent] @ stands_for[silent] / stands_for[silent].sum()) if silent.any() else prior
+    # Examples with the same weightiest word stand together, so that few blocks hold a text's neighbours.
+    order = sorted(vectors, key=lambda row: (vectors[row][0][vectors[row][1].argmax()], row))
+    index = ExampleIndex(*zip(*[vectors[row] for row in order]), len(vocabulary))
+    return docs.select("doc_id", "text").mapInArrow(
+        _vote(vocabulary, weights, index, ids[order], toxic[order], stands_for[order], without_words, prior, k),
+        "doc_id long, score double, evidence array<long>")

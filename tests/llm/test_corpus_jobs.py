@@ -272,10 +272,11 @@ def test_nearest_examples_equal_a_full_search():
     rng = np.random.default_rng(6)
     vectors = rng.random((500, 40)) * (rng.random((500, 40)) < 0.1)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    index = toxicity.ExampleIndex(list(range(500)), [0] * 500, [1.0] * 500, vectors)
-    for query in vectors[:60]:
-        terms = np.flatnonzero(query)
-        if len(terms):
-            _, cosines = index.nearest(terms, query[terms], 15)
-            best = np.sort(vectors @ query)[::-1][:15]
-            assert np.allclose(cosines, best[best > 0])
+    filled = [np.flatnonzero(vector) for vector in vectors]
+    index = toxicity.ExampleIndex(filled, [vector[own] for vector, own in zip(vectors, filled)], 40)
+    edges = np.cumsum([0, *map(len, filled)])
+    found = list(index.nearest(np.concatenate(filled), vectors[vectors > 0], edges, 15))
+    assert len(found) == 500
+    for query, (_, cosines) in zip(vectors, found):
+        best = np.sort(vectors @ query)[::-1][:15]
+        assert np.allclose(cosines, best[best > 0])
