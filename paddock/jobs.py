@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import approximate, careers, form, laps, models, quality, rankings, seasons, titles
+from paddock.plans import approximate, careers, form, laps, models, quality, rankings, reconciliation, seasons, titles
 from paddock.sources.files import parquet_overwrite, parquet_scan
 from paddock.sources.tables import read_tables
 from paddock.sources.workspace import scratch_folder
@@ -351,3 +351,9 @@ def lap_record_history(spark: SparkSession, root: str) -> DataFrame:
 def overtakes(spark: SparkSession, root: str) -> DataFrame:
     """Who passed whom on track in each race, pit stops left out."""
     return laps.overtakes(*read_tables(spark, root, "lap_times", "pit_stops"))
+
+
+def standings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Why each driver's published season points differ from those really scored."""
+    return reconciliation.standings_reconciliation(
+        *read_tables(spark, root, "results", "sprint_results", "races", "circuits", "drivers", "constructors"))
