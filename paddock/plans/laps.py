@@ -15,6 +15,20 @@ LAP_KEY = ["raceId", "driverId", "lap"]
 STOP_KEY = ["raceId", "driverId", "stop"]
 
 
+#: Lap rows that one task groups, on average.
+TASK_LAPS = 1_000_000
+
+
+def dealt_laps(lap_times: DataFrame, *keys: str) -> DataFrame:
+    """Laps dealt out by ``keys``, to more tasks than the session's shuffle width if they are many.
+
+    Everything that is then grouped by these keys and others needs no further shuffle, and
+    what one task holds does not grow with the table.
+    """
+    width = int(lap_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lap_times.repartition(max(width, -(-lap_times.count() // TASK_LAPS)), *keys)
+
+
 def unique_laps(lap_times: DataFrame) -> DataFrame:
     return lap_times.dropDuplicates(LAP_KEY)
 
@@ -165,7 +179,7 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     """Each car's elapsed time and gap to the race leader at the end of every lap."""
     # Hash-partitioning on race once serves the de-duplication and both windows.
     # Elapsed time counts laps 1..k, so only laps numbered from 1 take part.
-    laps = lap_times.where(F.col("lap") >= 1).repartition("raceId").dropDuplicates(LAP_KEY)
+    laps = dealt_laps(lap_times.select(*LAP_KEY, "milliseconds"), "raceId").where(F.col("lap") >= 1).dropDuplicates(LAP_KEY)
     car = (Window.partitionBy("raceId", "driverId").orderBy("lap")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     timed = (laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(car))
