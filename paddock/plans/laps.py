@@ -77,7 +77,7 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
 def position_changes(lap_times: DataFrame) -> DataFrame:
     """Places gained and lost from lap to consecutive lap, per car and race."""
     # One shuffle on (race, car) serves both the de-duplication and the window.
-    laps = lap_times.repartition("raceId", "driverId").dropDuplicates(LAP_KEY)
+    laps = dealt_laps(lap_times.select(*LAP_KEY, "position"), "raceId", "driverId").dropDuplicates(LAP_KEY)
     w = Window.partitionBy("raceId", "driverId").orderBy("lap")
     paired = (laps.withColumn("prev_lap", F.lag("lap").over(w))
               .withColumn("prev_pos", F.lag("position").over(w)))

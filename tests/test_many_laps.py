@@ -15,3 +15,8 @@ def lap_times(spark, monkeypatch):
 def test_gap_to_leader(lap_times):
     found = laps.gap_to_leader(lap_times)
     assert found.rdd.getNumPartitions() == 12 and found.where("gap_ms = 0").count() == 1200
+
+
+def test_position_changes(lap_times):
+    found = laps.position_changes(lap_times)
+    assert found.rdd.getNumPartitions() == 12 and found.count() == 120
