@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.common import unique_results
-from paddock.plans.laps import unique_laps, unique_stops
+from paddock.plans.laps import LAP_KEY, dealt_laps, unique_laps, unique_stops
+from paddock.sources.workspace import written
 
 RESULTS_CUTOFF = "2015-01-01"
 LAPS_CUTOFF = "2020-01-01"
@@ -179,14 +180,14 @@ def win_probability_model(results: DataFrame, races: DataFrame, qualifying: Data
 def lap_features(lap_times: DataFrame, races: DataFrame, results: DataFrame,
                  pit_stops: DataFrame) -> DataFrame:
     """Each distinct lap with circuit, season, date, team and whether the car pitted."""
-    laps = unique_laps(lap_times).join(
-        races.select("raceId", "circuitId", F.col("year").alias("race_year"), F.col("date").alias("race_date")),
-        "raceId")
+    # Laps are dealt out by car once: copies meet there, and so do the car's team and pit laps.
+    laps = unique_laps(dealt_laps(lap_times.select(*LAP_KEY, "milliseconds"), "raceId", "driverId"))
     team = results.groupBy("raceId", "driverId").agg(F.min("constructorId").alias("constructorId"))
-    pits = unique_stops(pit_stops).select("raceId", "driverId", "lap").distinct().withColumn("pit", F.lit(1))
-    return (laps.join(team, ["raceId", "driverId"], "left")
-            .join(pits, ["raceId", "driverId", "lap"], "left")
-            .withColumn("pit", F.coalesce("pit", F.lit(0))))
+    pits = unique_stops(pit_stops).groupBy("raceId", "driverId").agg(F.collect_set("lap").alias("pit_laps"))
+    return (laps.join(team, ["raceId", "driverId"], "left").join(pits, ["raceId", "driverId"], "left")
+            .withColumn("pit", F.coalesce(F.array_contains("pit_laps", F.col("lap")), F.lit(False)).cast("int")).drop("pit_laps")
+            .join(races.select("raceId", "circuitId", F.col("year").alias("race_year"), F.col("date").alias("race_date")),
+                  "raceId"))
 
 
 def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, pit_stops: DataFrame,
@@ -200,7 +201,7 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, p
     laps from dragging the estimates.
     """
     # The feature table feeds three aggregates and the scoring: build it once.
-    feats = lap_features(lap_times, races, results, pit_stops).checkpoint(eager=True)
+    feats = written(lap_features(lap_times, races, results, pit_stops), "lap-features")
     train, test = _split(feats, cutoff)
 
     def med(c):

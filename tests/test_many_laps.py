@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.plans import laps
+from paddock.plans import laps, models
 
 
 @pytest.fixture()
@@ -20,3 +20,13 @@ def test_gap_to_leader(lap_times):
 def test_position_changes(lap_times):
     found = laps.position_changes(lap_times)
     assert found.rdd.getNumPartitions() == 12 and found.count() == 120
+
+
+def test_lap_features(spark, lap_times):
+    races = spark.range(40).selectExpr("id AS raceId", "1 AS circuitId", "2020 AS year", "'2020-01-01' AS date")
+    results = lap_times.selectExpr("raceId", "driverId", "7 AS constructorId").distinct()
+    stops = lap_times.where("lap = 5").selectExpr("raceId", "driverId", "1 AS stop", "lap")
+    found = models.lap_features(lap_times, races, results, stops)
+    assert not {"time", "position"} & set(found.columns)
+    assert found.rdd.getNumPartitions() == 12
+    assert {(r.pit, r.lap == 5, r["count"]) for r in found.groupBy("pit", "lap").count().collect()} == {(0, False, 120), (1, True, 120)}
