@@ -234,6 +234,12 @@ def lap_time_model(lap_times: DataFrame, races: DataFrame, results: DataFrame, p
                          "lap", pred.alias("predicted_ms"))
 
 
+def car_paces(lap_times: DataFrame) -> DataFrame:
+    """Mean and spread of the lap times per race and car, from one shuffle of the laps."""
+    laps = unique_laps(dealt_laps(lap_times.select(*LAP_KEY, "milliseconds"), "raceId", "driverId"))
+    return laps.groupBy("raceId", "driverId").agg(F.avg("milliseconds").alias("own_mean"), F.stddev_pop("milliseconds").alias("sd"))
+
+
 def driver_style_clusters(results: DataFrame, lap_times: DataFrame, races: DataFrame,
                           k: int = 4, seed: int = 7) -> DataFrame:
     """Group drivers by career profile into ``k`` clusters (k-means on standardised features).
@@ -244,8 +250,7 @@ def driver_style_clusters(results: DataFrame, lap_times: DataFrame, races: DataF
     gained from grid to finish (grid slot > 0, classified finishes).  The laps are read in
     one pass: everything after the per-car aggregate works on one row per car and race.
     """
-    per_car = (unique_laps(lap_times).groupBy("raceId", "driverId")
-               .agg(F.avg("milliseconds").alias("own_mean"), F.stddev_pop("milliseconds").alias("sd")))
+    per_car = car_paces(lap_times)
     race_ref = per_car.groupBy("raceId").agg(F.percentile_approx("own_mean", 0.5, 10000).alias("race_ref"))
     lap_profile = (per_car.join(race_ref, "raceId")
                    .groupBy("driverId")

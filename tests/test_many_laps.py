@@ -30,3 +30,8 @@ def test_lap_features(spark, lap_times):
     assert not {"time", "position"} & set(found.columns)
     assert found.rdd.getNumPartitions() == 12
     assert {(r.pit, r.lap == 5, r["count"]) for r in found.groupBy("pit", "lap").count().collect()} == {(0, False, 120), (1, True, 120)}
+
+
+def test_car_paces(lap_times):
+    found = models.car_paces(lap_times)
+    assert found.rdd.getNumPartitions() == 12 and found.where("own_mean = 80000 AND sd = 0").count() == 120
