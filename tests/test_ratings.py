@@ -115,3 +115,15 @@ def test_bradley_terry_matches_minorisation_maximisation(spark, odd):
     assert set(got) == set(teams)
     assert max(abs(got[t].strength - s[ix[t]]) / s[ix[t]] for t in teams) < 1e-5
     assert all(got[t].games == games[ix[t]].sum() and got[t].wins == wins[ix[t]] for t in teams)
+
+
+def test_many_teams_need_no_dense_features(spark):
+    from paddock.operators.ratings import bradley_terry
+    n = 20_000
+    games = spark.range(0, n, 2).selectExpr("id AS winner", "id + 1 AS loser", "1 AS n")
+    found = bradley_terry(games, spark.range(n).withColumnRenamed("id", "player"))
+    assert found.count() == n
+    for player, strength in found.where("player < 6").collect():
+        s = strength if player % 2 == 0 else 1 / strength
+        # Two games won of three: one against the inverse strength, two against a strength of 1.
+        assert abs(s * s / (s * s + 1) + 2 * s / (1 + s) - 2) < 1e-4
