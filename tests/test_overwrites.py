@@ -24,6 +24,34 @@ def test_small_partitions_stay_one_file(spark, tmp_dir):
     assert len(glob.glob(f"{tmp_dir}/t/yr=*/*.parquet")) == 7
 
 
+def _started_processes():
+    with open("/proc/stat") as stat:
+        return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
+
+
+def test_folders_are_written_without_a_process_each(spark, tmp_dir):
+    df = spark.range(1200).selectExpr("id", "CAST(id % 600 AS INT) AS race", "timestamp_seconds(id) AS at", "date_add(DATE'2020-01-01', CAST(id AS INT)) AS day")
+    files.partitioned_overwrite(df, f"{tmp_dir}/warm", "race")
+    before = _started_processes()
+    assert files.partitioned_overwrite(df, f"file://{tmp_dir}/t", "race") == 1200
+    assert _started_processes() - before < 600
+    assert len(glob.glob(f"{tmp_dir}/t/race=*/*.parquet")) == 600
+    back = spark.read.parquet(f"{tmp_dir}/t").select(*df.columns)
+    assert [f.dataType for f in back.schema] == [f.dataType for f in df.schema]
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_a_failed_write_keeps_the_old_partitions(spark, tmp_dir):
+    files.partitioned_overwrite(spark.range(10).selectExpr("id", "id % 5 AS race"), f"{tmp_dir}/t", "race")
+    broken = spark.range(10).selectExpr("id", "id % 2 AS race", "IF(id = 7, raise_error('no such row'), 'x') AS v")
+    with pytest.raises(Exception, match="no such row"):
+        files.partitioned_overwrite(broken, f"{tmp_dir}/t", "race")
+    assert spark.read.parquet(f"{tmp_dir}/t").count() == 10
+    files.partitioned_overwrite(spark.range(4).selectExpr("id", "id % 2 AS race"), f"{tmp_dir}/t", "race")
+    assert spark.read.parquet(f"{tmp_dir}/t").count() == 4
+    assert glob.glob(f"{tmp_dir}/*") == [f"{tmp_dir}/t"]
+
+
 @pytest.mark.parametrize("failing", [1, 2])
 def test_a_failed_exchange_keeps_the_old_rows(spark, monkeypatch, failing):
     table = f"swap_{failing}.standings"
