@@ -23,14 +23,14 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 
     ``change`` is added, removed or changed.  Rows with equal keys count as copies; of
     copies that differ the largest by their columns' values counts, in both tables alike.
-    NULL equals only NULL and text is compared exactly.  Both tables are grouped in one
-    shuffle, after copies have met within each task.
+    NULL equals only NULL and text is compared exactly.  Every row is shuffled once, as it
+    is: grouping before the shuffle would sort all rows there without making them fewer.
     """
     values = [name for name in new.columns if name not in keys]
     whole = F.struct(*[F.col(name) for name in values])
     sides = old.select(*keys, F.lit(False).alias("is_new"), whole.alias("row")).unionByName(
         new.select(*keys, F.lit(True).alias("is_new"), whole.alias("row")))
-    met = sides.groupBy(*keys).agg(F.max(F.when(~F.col("is_new"), F.col("row"))).alias("old"),
+    met = sides.repartition(*keys).groupBy(*keys).agg(F.max(F.when(~F.col("is_new"), F.col("row"))).alias("old"),
                                    F.max(F.when(F.col("is_new"), F.col("row"))).alias("new"))
     differing = F.array_compact(F.array(*[
         F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), F.lit(name)) for name in sorted(values)]))

@@ -20,3 +20,9 @@ def test_a_snapshot_does_not_differ_from_itself(spark, request, folder):
     root = request.getfixturevalue(folder)
     tables = {name: read_table(spark, root, name) for name in snapshots.KEYS}
     assert snapshots.snapshot_changes(tables, {name: table.repartition(3) for name, table in tables.items()}).isEmpty()
+
+
+def test_rows_are_only_grouped_after_the_shuffle(spark):
+    rows = spark.range(5).selectExpr("id", "CAST(id AS STRING) AS text")
+    plan = snapshots.changed_rows(rows, rows, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
