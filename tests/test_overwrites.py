@@ -3,6 +3,7 @@
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.sources import catalog, files
 
@@ -72,3 +73,18 @@ def test_a_failed_exchange_keeps_the_old_rows(spark, monkeypatch, failing):
     monkeypatch.undo()
     assert catalog.warehouse_overwrite(spark.range(5), table).count() == 5
     assert [t.name for t in spark.catalog.listTables(f"swap_{failing}")] == ["standings"]
+
+
+def test_very_many_partitions_read_as_written(spark, tmp_dir):
+    df = spark.range(2400).selectExpr(
+        "id", "IF(id % 1200 = 7, NULL, CAST(id % 1200 AS INT)) AS race", "timestamp_seconds(id) AS at",
+        "IF(id % 3 = 0, NULL, CAST(id AS STRING)) AS note", "CAST(id / 7 AS FLOAT) AS speed")
+    files.partitioned_overwrite(df, f"{tmp_dir}/t", "race")
+    newer = df.where("race < 5").withColumn("note", F.lit("new"))
+    newer.where("race = 3").drop("race").write.mode("overwrite").parquet(f"{tmp_dir}/t/race=3")
+    files.replace_partitions(newer.where("race <> 3"), f"{tmp_dir}/t", "race")
+    back = files.partitioned_scan(spark, f"{tmp_dir}/t", df.schema)
+    assert back.schema == df.schema
+    assert not back.inputFiles()  # Spark has not listed 1,200 folders
+    expected = df.where("race IS NULL OR race >= 5").union(newer)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, expected.collect()))
