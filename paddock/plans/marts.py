@@ -16,6 +16,8 @@ from paddock.sources.files import parquet_overwrite, parquet_scan
 RACE_RESULTS_COLUMNS = ("race_year", "race_name", "race_date", "circuit_location",
                         "driver_name", "driver_number", "driver_nationality", "team", "grid",
                         "position", "fastest_lap", "race_time", "points", "created_date")
+#: What the wide table takes from the curated results.
+RESULT_COLUMNS = ("race_id", "driver_id", "constructor_id", "grid", "position", "fastest_lap", "time", "points")
 
 
 def _joined(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
@@ -27,8 +29,7 @@ def _joined(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers:
                      F.col("race_timestamp").alias("race_date"), "circuit_id"),
         circuits.select("circuit_id", F.col("location").alias("circuit_location")),
         "circuit_id")
-    fact = results.select("race_id", "driver_id", "constructor_id", "grid", "position",
-                          "fastest_lap", F.col("time").alias("race_time"), "points")
+    fact = results.select(*RESULT_COLUMNS).withColumnRenamed("time", "race_time")
     out = lookup_join(fact, race_circuits.drop("circuit_id"), "race_id")
     out = lookup_join(out, drivers.select(
         "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
@@ -63,10 +64,10 @@ def constructor_standings(wide: DataFrame) -> DataFrame:
 
 
 def read_curated_inputs(spark: SparkSession, curated_dir: str) -> list[DataFrame]:
-    """The five curated tables the wide table joins, partition columns restored."""
-    return [read_curated(spark, curated_dir, s)
-            for s in (specs.RESULTS, specs.RACES, specs.CIRCUITS, specs.DRIVERS,
-                      specs.CONSTRUCTORS)]
+    """The five curated tables the wide table joins, partition columns restored; of the results only what it takes."""
+    return [read_curated(spark, curated_dir, specs.RESULTS, RESULT_COLUMNS),
+            *(read_curated(spark, curated_dir, s)
+              for s in (specs.RACES, specs.CIRCUITS, specs.DRIVERS, specs.CONSTRUCTORS))]
 
 
 def presentation_path(presentation_dir: str, table: str) -> str:

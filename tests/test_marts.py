@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from paddock.plans import curation, marts
+from paddock.plans import curation, marts, specs
 from tests.landing_rows import RESULTS_HEADER, write_landing
 
 STAMP = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -71,3 +71,11 @@ def test_empty_results_give_empty_typed_presentation(spark, tmp_dir):
     ds = spark.read.parquet(os.path.join(presentation, "driver_standings"))
     assert [f.dataType.simpleString() for f in ds.schema.fields] == ["int", "string", "string", "string",
                                                                      "bigint", "bigint"]
+
+
+def test_the_wide_table_reads_only_the_results_columns_it_takes(spark, tmp_dir):
+    curated = zones(spark, tmp_dir)
+    results = marts.read_curated_inputs(spark, curated)[0]
+    assert sorted(results.columns) == sorted(marts.RESULT_COLUMNS)
+    whole = curation.read_curated(spark, curated, specs.RESULTS)
+    assert sorted(map(str, results.collect())) == sorted(map(str, whole.select(*results.columns).collect()))

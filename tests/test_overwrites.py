@@ -2,6 +2,7 @@
 
 import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +89,14 @@ def test_very_many_partitions_read_as_written(spark, tmp_dir):
     assert not back.inputFiles()  # Spark has not listed 1,200 folders
     expected = df.where("race IS NULL OR race >= 5").union(newer)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_small_partitions_have_no_dictionaries(spark, tmp_dir):
+    rows = spark.range(200_000).select("id", F.when(F.col("id") < 5, 1).otherwise(2).alias("race"),
+                                       F.lit("team").alias("name"))
+    assert files.partitioned_overwrite(rows, f"{tmp_dir}/t", "race") == 200_000
+    [small], [large] = (glob.glob(f"{tmp_dir}/t/race={race}/*.parquet") for race in (1, 2))
+    columns = [pq.read_metadata(file).row_group(0).column(1) for file in (small, large)]
+    assert [c.has_dictionary_page for c in columns] == [False, True]
+    assert [c.is_stats_set for c in columns] == [False, True]
+    assert sorted(spark.read.parquet(f"{tmp_dir}/t").select("id", "race", "name").collect()) == sorted(rows.collect())
